@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions import columns
-from tripflow.operators import reports
-from tripflow.session import configure
+from tripflow.operators import audits, graph, reports, sketches
+from tripflow.session import checkpoint_root, configure
 from tripflow.sources.tables import read_table
 
 
@@ -151,3 +151,86 @@ def partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = _trips(spark, tables_dir).where("start_time IS NOT NULL")
     return columns.partition_keys(trips).select("trip_id", "start_time", "date", "hour")
 
+
+
+# Audits ------------------------------------------------------------------------
+
+
+def duplicate_trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ids carried by more than one source row, with their distinct versions."""
+    return audits.duplicate_trip_ids(_trips(spark, tables_dir))
+
+
+def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source without exact repeated rows."""
+    return audits.dedupe_exact_rows(_trips(spark, tables_dir))
+
+
+def null_profile_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, rows lacking the columns reports and partitions depend on."""
+    return audits.null_profile_per_day(_trips(spark, tables_dir))
+
+
+def station_name_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start station ids that appear under more than one name."""
+    return audits.station_name_id_conflicts(_trips(spark, tables_dir))
+
+
+def run_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each day's latest successful run reported vs rows in the source."""
+    runs = read_table(spark, tables_dir, "scheduled_runs")
+    return audits.run_ledger_reconciliation(_trips(spark, tables_dir), runs)
+
+
+def latest_run_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target day: attempts, success and the latest attempt's state."""
+    configure(spark)
+    return audits.latest_run_per_day(read_table(spark, tables_dir, "scheduled_runs"))
+
+
+def hours_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of loaded days with source trips but no data file in the lake listing."""
+    trips = _trips(spark, tables_dir)
+    runs = read_table(spark, tables_dir, "scheduled_runs")
+    listing = read_table(spark, tables_dir, "lake_objects")
+    return audits.hours_missing_files(trips, runs, listing)
+
+
+def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bike: trips and starts away from where the previous trip ended."""
+    return audits.bike_relocations(_trips(spark, tables_dir))
+
+
+# Approximate sketches ------------------------------------------------------------
+
+
+def approx_distinct_bikes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct bikes per day, within 5%."""
+    return sketches.approx_distinct_bikes_per_day(_trips(spark, tables_dir))
+
+
+def approx_distinct_trips_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct trip ids per month, within 2%."""
+    return sketches.approx_distinct_trips_per_month(_trips(spark, tables_dir))
+
+
+def approx_duration_quantiles_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile duration per start station."""
+    return sketches.approx_duration_quantiles_by_station(_trips(spark, tables_dir))
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes carrying at least 1% of trips, from one bounded-memory pass."""
+    trips = _trips(spark, tables_dir)
+    checkpoint_root(spark)
+    return sketches.approx_top_routes(trips)
+
+
+# Station graph -------------------------------------------------------------------
+
+
+def station_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations grouped into areas linked by at least 50 trips between two names."""
+    trips = _trips(spark, tables_dir)
+    checkpoint_root(spark)
+    return graph.station_route_components(trips)

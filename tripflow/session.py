@@ -7,7 +7,8 @@ independent of where the driver runs:
 * Parquet timestamps are written as INT64 microseconds, which keeps row-group
   statistics usable for ``start_time`` pushdown (INT96 has none);
 * adaptive execution is on, so shuffles are coalesced and skewed partitions
-  are split at run time.
+  are split at run time;
+* file listing of a large lake is spread over a few tasks per core.
 
 Jobs that write (the lake, ledgers, checkpoints) work under the folder the
 cluster names in ``spark.checkpoint.dir``; it must be a shared file system
@@ -16,6 +17,7 @@ path so that a lost executor's work can be redone anywhere.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,24 +36,35 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    # Listing a lake of many hour folders runs as a Spark job; size it to the
+    # cluster (a few folders per task) instead of one task per folder.
+    listing = str(max(32, 4 * spark.sparkContext.defaultParallelism))
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local fallback would lose
-    data as soon as an executor is replaced.
+    On a cluster the setting is required: a machine-local fallback would lose
+    data as soon as an executor is replaced.  In local mode, where the
+    driver's disk is the only storage, an unset folder is replaced by a new
+    temporary one.  The same folder also backs ``DataFrame.checkpoint()``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        found = spark.sparkContext.getCheckpointDir()
+        found = sc.getCheckpointDir()
         root = found if found else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for the "
-            "lake, ledgers and streaming checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for the "
+                "lake, ledgers and streaming checkpoints"
+            )
+        root = tempfile.mkdtemp(prefix="tripflow-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
