@@ -9,10 +9,14 @@ ledger, catalog database and checkpoints, and return what they read back.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.functions import columns
-from tripflow.operators import audits, graph, reports, sketches
+from tripflow.functions.columns import utc_date
+from tripflow.operators import audits, graph, models, reports, sketches
 from tripflow.session import checkpoint_root, configure
 from tripflow.sources.tables import read_table
 
@@ -234,3 +238,34 @@ def station_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = _trips(spark, tables_dir)
     checkpoint_root(spark)
     return graph.station_route_components(trips)
+
+
+# Models --------------------------------------------------------------------------
+
+def forecast_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's hourly trips per start station, from the last eight weeks of history."""
+    trips = _trips(spark, tables_dir)
+    last = trips.agg(F.max(utc_date("start_time"))).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "start_station_name STRING, forecast_hour TIMESTAMP, expected_trips DOUBLE")
+    return models.forecast_demand(trips, last + _dt.timedelta(days=1))
+
+
+def predict_trip_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duration model fitted on trips before November 2024 and applied to the later trips."""
+    trips = _trips(spark, tables_dir)
+    checkpoint_root(spark)
+    split = F.col("start_time") < F.lit(_dt.datetime(2024, 11, 1, tzinfo=_dt.timezone.utc))
+    model = models.fit_duration_model(trips.where(split))
+    later = trips.where(~split & F.col("trip_id").isNotNull()).select(
+        "trip_id", "start_time", "start_station_name", "end_station_name", "bike_type", "subscriber_type",
+        "duration_minutes",
+    )
+    return models.predict_duration(later, model)
+
+
+def cluster_stations_by_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start stations clustered by 24-hour demand profile into commuter, leisure and mixed."""
+    trips = _trips(spark, tables_dir)
+    checkpoint_root(spark)
+    return models.cluster_station_profiles(trips)
