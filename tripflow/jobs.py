@@ -202,7 +202,9 @@ def hours_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bike: trips and starts away from where the previous trip ended."""
-    return audits.bike_relocations(_trips(spark, tables_dir))
+    trips = _trips(spark, tables_dir)
+    checkpoint_root(spark)
+    return audits.bike_relocations(trips)
 
 
 # Approximate sketches ------------------------------------------------------------

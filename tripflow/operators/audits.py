@@ -142,13 +142,14 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     """Per bike: trips, and how often a trip started away from where the previous one ended.
 
     A bike's trips form a sequence ordered by (start_time, trip_id), with
-    the station names breaking the remaining ties so the result is stable.  A single
-    bike may hold a large share of all rows, so the sequence is not built in
-    one window partition per bike: the rows are range-partitioned on
-    (bike_id, start_time, trip_id), which cuts even one hot bike into many
-    balanced tasks; each task pairs neighbouring rows with ``lag``, and the
-    first row of each task takes the last row of the preceding non-empty task
-    from a table with one row per task.
+    the station names breaking the remaining ties so the result is stable.
+    A single bike may hold a large share of all rows, so the sequence is not
+    built in one window partition per bike: the distinct rows are
+    range-partitioned on (bike_id, start_time, trip_id, ...), which cuts even
+    one hot bike into many balanced tasks, and checkpointed once.  Each task
+    pairs neighbouring rows with ``lag``; its first row takes the last row of
+    the preceding non-empty task from a table with one row per task (the only
+    broadcast, bounded by the number of tasks).  Needs a checkpoint folder.
     """
     rows = (
         trips.select(*TRIP_COLUMNS)
@@ -163,32 +164,30 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         F.col("start_station_name").asc_nulls_first(),
         F.col("end_station_name").asc_nulls_first(),
     ]
-    ranged = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
     in_part = Window.partitionBy("part").orderBy(*order)
     seq = ranged.withColumns(
         {
             "prev_bike": F.lag("bike_id").over(in_part),
             "prev_end": F.lag("end_station_name").over(in_part),
-            "pos": F.row_number().over(in_part),
+            "first": F.row_number().over(in_part) == 1,
         }
     )
-    # One row per task: the bike and end station of its last row.
-    last = ranged.groupBy("part").agg(
-        F.max_by(
-            F.struct("bike_id", "end_station_name"),
-            F.struct("bike_id", "start_time", "trip_id", "start_station_name", "end_station_name"),
-        ).alias("tail")
-    )
-    carry = last.select(
-        "part",
-        F.lag("tail").over(Window.orderBy("part")).alias("carry"),
-    )
-    first_rows = seq.where(F.col("pos") == 1).join(F.broadcast(carry), "part", "left")
-    stitched = first_rows.select(
-        *[c for c in seq.columns if c not in ("prev_bike", "prev_end")],
-        F.col("carry.bike_id").alias("prev_bike"),
-        F.col("carry.end_station_name").alias("prev_end"),
-    ).unionByName(seq.where(F.col("pos") > 1))
+    tail = F.max_by(
+        F.struct("bike_id", "end_station_name"),
+        F.struct("bike_id", "start_time", "trip_id", "start_station_name", "end_station_name"),
+    )
+    carry = (
+        ranged.groupBy("part")
+        .agg(tail.alias("tail"))
+        .select("part", F.lag("tail").over(Window.orderBy("part")).alias("carry"))
+    )
+    stitched = seq.join(F.broadcast(carry), "part", "left").select(
+        "bike_id",
+        "start_station_name",
+        F.when(F.col("first"), F.col("carry.bike_id")).otherwise(F.col("prev_bike")).alias("prev_bike"),
+        F.when(F.col("first"), F.col("carry.end_station_name")).otherwise(F.col("prev_end")).alias("prev_end"),
+    )
     moved = (
         (F.col("prev_bike") == F.col("bike_id"))
         & F.col("prev_end").isNotNull()
