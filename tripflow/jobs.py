@@ -271,3 +271,14 @@ def cluster_stations_by_hourly_profile(spark: SparkSession, tables_dir: str) ->
     trips = _trips(spark, tables_dir)
     checkpoint_root(spark)
     return models.cluster_station_profiles(trips)
+
+
+def station_ids_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start station names that appear under more than one start station id."""
+    return audits.station_ids_per_name(_trips(spark, tables_dir))
+
+
+def late_row_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per start day: late rows and how many hours after the trip they arrived."""
+    configure(spark)
+    return audits.late_row_latency(read_table(spark, tables_dir, "late_trips"))

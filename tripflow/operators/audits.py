@@ -197,3 +197,35 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     return stitched.groupBy("bike_id").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(F.coalesce(moved, F.lit(False))).alias("relocations")
     )
+
+
+def station_ids_per_name(trips: DataFrame) -> DataFrame:
+    """Start station names used by two or more start station ids, with the ids sorted."""
+    pairs = (
+        trips.where(F.col("start_station_id").isNotNull() & F.col("start_station_name").isNotNull())
+        .select("start_station_name", "start_station_id")
+        .distinct()
+    )
+    return (
+        pairs.groupBy("start_station_name")
+        .agg(F.count(F.lit(1)).alias("id_count"), F.array_sort(F.collect_list("start_station_id")).alias("ids"))
+        .where(F.col("id_count") >= 2)
+    )
+
+
+def late_row_latency(late: DataFrame) -> DataFrame:
+    """Per UTC start day of late rows: how many arrived and how many hours after the trip began.
+
+    The maximum delay per day is what a streaming watermark has to allow for
+    if no late row may be dropped.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("start_time")) / F.lit(3_600_000_000)
+    return (
+        late.where(F.col("start_time").isNotNull())
+        .groupBy(utc_date("start_time").alias("extract_date"))
+        .agg(
+            F.count(F.lit(1)).alias("late_rows"),
+            F.avg(delay).alias("avg_delay_hours"),
+            F.max(delay).cast("double").alias("max_delay_hours"),
+        )
+    )
