@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import as_date, date_key, hour_key, target_day, target_day_of, utc_date
 from tripflow.plans.ledger import append_ledger, missing_days, read_ledger
-from tripflow.schema import PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripflow.sources.catalog import publish
-from tripflow.sources.lake import read_lake, write_hourly
+from tripflow.sources.lake import hour_sizes, read_lake, write_hourly, write_in_buckets
 from tripflow.sources.tables import extract_days
 
 
@@ -122,7 +122,7 @@ def load_days(
     )
     result = LoadResult(load_id, day_list, {(r["date"], r["hour"]): r["n"] for r in hour_rows})
     if result.rows > 0:
-        write_hourly(batch, ws.lake)
+        write_hourly(batch, ws.lake, sizes=result.hour_counts)
     append_ledger(spark, ws.ledger, result.day_counts(), load_id)
     if publish_table:
         publish(
@@ -231,23 +231,12 @@ def compact(
 
     The rows are first checkpointed to the shared checkpoint folder, which
     cuts the plan's dependency on the files being replaced.  Each folder is
-    split into ``max(1, rows // 1,000,000)`` hash buckets so a hot hour is
-    written by several tasks while a quiet hour becomes one file; folders are
-    never merged or split across dates or hours.
+    split into ``max(1, rows // 1,000,000)`` hash buckets, one file each, so a
+    hot hour is written by several tasks while a quiet hour becomes one file;
+    folders are never merged or split across dates or hours.
     """
-    rows = read_lake(spark, ws.lake, first, last).checkpoint(eager=True)
-    sizes = rows.groupBy(*PARTITION_COLUMNS).agg(
-        F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / COMPACT_ROWS_PER_FILE)).alias("buckets")
-    )
-    bucketed = rows.join(F.broadcast(sizes), PARTITION_COLUMNS).withColumn(
-        "bucket", F.pmod(F.xxhash64(*TRIP_COLUMNS), F.col("buckets"))
-    )
-    (
-        bucketed.repartition(*PARTITION_COLUMNS, "bucket")
-        .select(*TRIP_COLUMNS, *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(ws.lake)
-    )
+    rows = read_lake(spark, ws.lake, first, last).select(*TRIP_COLUMNS).checkpoint(eager=True)
+    sizes = hour_sizes(rows)
+    buckets = {key: max(1, n // COMPACT_ROWS_PER_FILE) for key, n in sizes.items()}
+    write_in_buckets(rows, ws.lake, buckets, sum(sizes.values()))
     publish(spark, ws.table, ws.lake, database_location=ws.database_location)

@@ -4,10 +4,10 @@ Writing
     :func:`write_hourly` derives the folder keys from ``start_time`` in UTC,
     drops rows without a start time (they belong to no folder), and writes
     with *dynamic* partition overwrite, so a rerun replaces exactly the hours
-    it has rows for and leaves every other hour as it was.  A ``rebalance``
-    hint on the folder keys lets adaptive execution split a hot hour over
-    several tasks and merge small ones, instead of the single task per
-    folder that ``repartition(date, hour)`` would give.
+    it has rows for and leaves every other hour as it was.  The write is laid
+    out from a cheap count of rows per hour: a hot hour is split into several
+    hash buckets written in parallel, and many quiet hours are spread over
+    many tasks.
 
 Reading
     :func:`read_lake` always passes the declared schema, so the keys stay
@@ -41,14 +41,73 @@ def with_partition_keys(df: DataFrame) -> DataFrame:
     return partition_keys(df.where(F.col("start_time").isNotNull()).select(*TRIP_COLUMNS))
 
 
-def write_hourly(df: DataFrame, lake: str, mode: str = "overwrite") -> None:
+def hour_sizes(df: DataFrame) -> dict[tuple[str, str], int]:
+    """Rows per (date, hour) folder of ``df``: one narrow pass reading only ``start_time``.
+
+    The result has at most 24 entries per day in the data, so it is safe to
+    bring to the driver.
+    """
+    keyed = partition_keys(df.where(F.col("start_time").isNotNull()).select("start_time"))
+    rows = keyed.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n")).collect()
+    return {(r["date"], r["hour"]): r["n"] for r in rows}
+
+
+def write_hourly(
+    df: DataFrame, lake: str, mode: str = "overwrite", sizes: dict[tuple[str, str], int] | None = None
+) -> None:
     """Write trips into the hourly lake.
 
     ``mode="overwrite"`` replaces only the (date, hour) folders present in
     ``df``; ``mode="append"`` adds files next to existing ones.
+
+    The write is laid out from the rows per folder (``sizes``, counted here
+    when not given): every folder is split into ``ceil(rows / MAX_ROWS_PER_FILE)``
+    hash buckets, and the buckets are spread over enough tasks that each
+    writes about ``MAX_ROWS_PER_FILE`` rows.  A hot hour is thus written by
+    several tasks in parallel, and thousands of quiet hours are not funnelled
+    into the single task that size-based coalescing would leave.
+    """
+    if sizes is None:
+        sizes = hour_sizes(df)
+    buckets = {key: max(1, -(-n // MAX_ROWS_PER_FILE)) for key, n in sizes.items()}
+    write_in_buckets(df, lake, buckets, sum(sizes.values()), mode, MAX_ROWS_PER_FILE)
+
+
+def write_in_buckets(
+    df: DataFrame,
+    lake: str,
+    buckets: dict[tuple[str, str], int],
+    total_rows: int,
+    mode: str = "overwrite",
+    max_rows_per_file: int | None = None,
+) -> None:
+    """Write trips with each (date, hour) folder split into the given number of hash buckets.
+
+    Rows of one bucket go to one task, so a folder gets at most as many files
+    as buckets (more only if ``max_rows_per_file`` splits a file).  Nothing is
+    written for an empty ``buckets``.
     """
-    keyed = with_partition_keys(df).hint("rebalance", *PARTITION_COLUMNS)
-    writer = keyed.write.mode(mode).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    if not buckets:
+        return
+    spark = df.sparkSession
+    tasks = min(
+        sum(buckets.values()),
+        max(4 * spark.sparkContext.defaultParallelism, -(-total_rows // MAX_ROWS_PER_FILE)),
+    )
+    # One row per folder, counted on the driver: a broadcast of known size.
+    layout = spark.createDataFrame(
+        [(d, h, b) for (d, h), b in buckets.items()], "date STRING, hour STRING, buckets INT"
+    )
+    keyed = (
+        with_partition_keys(df)
+        .join(F.broadcast(layout), PARTITION_COLUMNS)
+        .withColumn("bucket", F.pmod(F.xxhash64(*TRIP_COLUMNS), F.col("buckets")))
+        .repartition(tasks, *PARTITION_COLUMNS, "bucket")
+        .select(*TRIP_COLUMNS, *PARTITION_COLUMNS)
+    )
+    writer = keyed.write.mode(mode)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*PARTITION_COLUMNS).parquet(lake)
