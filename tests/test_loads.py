@@ -165,3 +165,30 @@ def test_target_day(spark, logical, expected):
     assert target_day_of(t) == expected
     df = spark.createDataFrame([(t,)], "logical_time TIMESTAMP")
     assert df.select(target_day("logical_time")).first()[0] == expected
+
+
+def test_reload_rewrites_affected_days_from_source_and_late_rows(spark, data_root, scratch_dir):
+    tables = f"{data_root}/sf0.001"
+    trips = spark.read.parquet(f"{tables}/trips.parquet")
+    late = spark.read.parquet(f"{tables}/late_trips.parquet")
+    runs = spark.read.parquet(f"{tables}/scheduled_runs.parquet")
+    ws = workspace(scratch_dir)
+    affected, result = loads.reload_days_with_late_rows(spark, trips, late, runs, ws)
+    days = [r["day"] for r in affected.collect()]
+    assert days and result.days == sorted(days)
+    both = lake.with_partition_keys(trips.unionByName(late.select(*trips.columns)))
+    both = both.where(F.col("date").isin([d.isoformat() for d in days]))
+    want = {(r["date"], r["hour"]): r["count"] for r in both.groupBy("date", "hour").count().collect()}
+    assert counts(spark, ws.lake) == want
+    ledger = {r["day"]: r["row_count"] for r in ledger_rows(spark, ws.ledger, result.load_id).collect()}
+    assert ledger == {d: sum(n for (dd, _), n in want.items() if dd == d.isoformat()) for d in days}
+
+
+def test_report_on_the_lake_equals_report_on_loaded_rows(spark, trips, scratch_dir):
+    from tripflow.operators import reports
+
+    ws = workspace(scratch_dir)
+    loads.load_range(spark, trips, ws, D(2024, 3, 1), D(2024, 3, 10))
+    on_lake = reports.busiest_hours_per_day(spark.table(ws.table)).collect()
+    on_rows = reports.busiest_hours_per_day(extract_days(trips, D(2024, 3, 1), D(2024, 3, 10))).collect()
+    assert on_lake == on_rows
