@@ -192,3 +192,24 @@ def test_report_on_the_lake_equals_report_on_loaded_rows(spark, trips, scratch_d
     on_lake = reports.busiest_hours_per_day(spark.table(ws.table)).collect()
     on_rows = reports.busiest_hours_per_day(extract_days(trips, D(2024, 3, 1), D(2024, 3, 10))).collect()
     assert on_lake == on_rows
+
+
+def test_republish_at_another_location_redefines_and_keeps_old_files(spark, trips, scratch_dir):
+    first = workspace(f"{scratch_dir}/first")
+    loads.load_days(spark, trips, first, [D(2024, 7, 1)])
+    second = loads.Workspace(f"{scratch_dir}/second", database=first.database)
+    loads.load_days(spark, trips, second, [D(2024, 7, 2)], publish_table=False)
+    assert catalog.publish(spark, first.table, second.lake, database_location=first.database_location)
+    dates = {r["date"] for r in spark.table(first.table).select("date").distinct().collect()}
+    assert dates == {"2024-07-02"}
+    assert counts(spark, first.lake) == source_counts(trips, D(2024, 7, 1), D(2024, 7, 1))
+
+
+def test_managed_table_is_never_replaced(spark, scratch_dir):
+    database = f"t_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_dir}/db'")
+    spark.sql(f"CREATE TABLE {database}.trips (x INT) USING PARQUET")
+    # A made-up file so that the lake is not empty.
+    spark.createDataFrame([(1,)], "x INT").write.parquet(f"{scratch_dir}/lake/date=2024-01-01/hour=00")
+    with pytest.raises(ValueError):
+        catalog.publish(spark, f"{database}.trips", f"{scratch_dir}/lake")
