@@ -168,6 +168,12 @@ def extract_day_whole_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_days(_trips(spark, tables_dir), EXTRACT_DAY, whole_second_end=True)
 
 
+def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source row through the declared ten-column schema."""
+    configure(spark)
+    return scan(spark, f"{tables_dir}/trips.parquet")
+
+
 def scan_where(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips matching a predicate given as SQL text."""
     configure(spark)
