@@ -39,6 +39,8 @@ RANGE_LAST = _dt.date(2024, 7, 31)
 WEEK_LAST = _dt.date(2024, 7, 7)
 THREE_DAYS_LAST = _dt.date(2024, 7, 3)
 NEXT_DAY = _dt.date(2024, 7, 4)
+REWRITE_DAY = _dt.date(2024, 7, 2)
+REWRITE_HOUR = 7
 SCAN_PREDICATE = "duration_minutes > 120 AND bike_type = 'electric'"
 
 COUNT_SCHEMA = "date STRING, hour STRING, row_count BIGINT"
@@ -220,8 +222,8 @@ def overwrite_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _setup(spark, "overwrite")
     trips = _trips(spark, tables_dir)
     lake.write_hourly(extract_days(trips, RANGE_FIRST, THREE_DAYS_LAST), ws.lake)
-    rewrite = extract_days(trips, _dt.date(2024, 7, 2)).where(
-        (utc_hour("start_time") == 7) & F.col("trip_id").rlike("[02468]$")
+    rewrite = extract_days(trips, REWRITE_DAY).where(
+        (utc_hour("start_time") == REWRITE_HOUR) & F.col("trip_id").rlike("[02468]$")
     )
     lake.write_hourly(rewrite, ws.lake)
     return lake.partition_counts(lake.read_lake(spark, ws.lake))
