@@ -208,13 +208,14 @@ def reload_days_with_late_rows(
 def quarantine_untimed(spark: SparkSession, source: DataFrame, ws: Workspace) -> DataFrame:
     """Set aside rows without a start time, write the rest to the lake.
 
-    Returns the quarantined rows read back from the quarantine folder.
+    The set-aside rows of each run go to their own folder
+    ``<quarantine>/load_id=<id>``; the function returns them read back.
     """
     rows = source.select(*TRIP_COLUMNS)
-    rows.where(F.col("start_time").isNull()).write.mode("overwrite").parquet(ws.quarantine)
-    timed = rows.where(F.col("start_time").isNotNull())
-    write_hourly(timed, ws.lake)
-    return spark.read.schema(TRIP_SCHEMA).parquet(ws.quarantine)
+    folder = f"{ws.quarantine}/load_id={uuid.uuid4().hex}"
+    rows.where(F.col("start_time").isNull()).write.parquet(folder)
+    write_hourly(rows.where(F.col("start_time").isNotNull()), ws.lake)
+    return spark.read.schema(TRIP_SCHEMA).parquet(folder)
 
 
 # Rows per output file targeted by compaction.
