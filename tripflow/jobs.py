@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import columns
 from tripflow.functions.columns import utc_date
-from tripflow.operators import audits, graph, models, reports, sketches
+from tripflow.operators import audits, graph, models, reports, rollup, sketches
 from tripflow.session import checkpoint_root, configure
 from tripflow.sources.tables import read_table
 
@@ -79,6 +79,11 @@ def busiest_hour_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.busiest_hour_overall(_trips(spark, tables_dir))
 
 
+def hourly_route_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, duration sum and timed rows per date, hour and station pair: the reports' compact input."""
+    return rollup.hourly_route_rollup(_trips(spark, tables_dir))
+
+
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_counts(_trips(spark, tables_dir))
 

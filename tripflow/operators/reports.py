@@ -92,9 +92,13 @@ def avg_trips_per_hour(trips: DataFrame) -> DataFrame:
     Days without rows in the hour are not in the divisor, and the NULL hour
     has divisor 0, which gives NULL rather than an error.
     """
+    return per_hour_average(hourly_counts(trips))
+
+
+def per_hour_average(hourly: DataFrame) -> DataFrame:
+    """The hour-of-day averages from (extract_date, extract_hour, count_trip_number) rows."""
     return (
-        hourly_counts(trips)
-        .groupBy("extract_hour")
+        hourly.groupBy("extract_hour")
         .agg(
             F.try_divide(F.sum("count_trip_number"), F.count("extract_date"))
             .cast("double")
@@ -122,8 +126,13 @@ def longest_avg_duration_station(trips: DataFrame) -> DataFrame:
 
 def busiest_hours_per_day(trips: DataFrame) -> DataFrame:
     """For every date, all hours tied for its highest count (at most 24 rows per date)."""
+    return busiest_hours(hourly_counts(trips))
+
+
+def busiest_hours(hourly: DataFrame) -> DataFrame:
+    """The busiest hours of each date from (extract_date, extract_hour, count_trip_number) rows."""
     return (
-        rows_at_max(hourly_counts(trips), "count_trip_number", ["extract_date"])
+        rows_at_max(hourly, "count_trip_number", ["extract_date"])
         .select(F.col("extract_date").alias("day"), F.col("extract_hour").alias("busiest_hour_of_the_day"))
         .orderBy(*_asc("day", "busiest_hour_of_the_day"))
     )

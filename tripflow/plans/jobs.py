@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import target_day, utc_hour
-from tripflow.operators import reports
+from tripflow.operators import reports, rollup
 from tripflow.plans import loads
 from tripflow.plans.ledger import ledger_rows, missing_days as find_missing_days
 from tripflow.schema import PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
@@ -136,6 +136,14 @@ def load_publish_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.busiest_hours_per_day(spark.table(ws.table))
 
 
+def busiest_hours_per_day_from_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the hourly route rollup of all trips, then report busiest hours from the stored rollup."""
+    configure(spark)
+    root = f"{new_workspace(spark, 'rollup')}/rollup"
+    rollup.write_rollup(rollup.hourly_route_rollup(_trips(spark, tables_dir)), root)
+    return rollup.busiest_hours_per_day(rollup.read_rollup(spark, root))
+
+
 def compact_lake_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the lake, compact every hour folder, and report rows and files per folder."""
     ws = _setup(spark, "compact")
