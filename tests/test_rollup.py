@@ -91,3 +91,26 @@ def test_mean_of_sums_keeps_null_durations_apart(spark):
     got = {r[0]: r[1] for r in rollup.avg_duration_per_day(table).collect()}
     assert got == {dt.date(2024, 3, 1): None, dt.date(2024, 3, 2): 5.5}
     assert [tuple(r) for r in rollup.trips_per_day(table).collect()] == [(dt.date(2024, 3, 1), 1), (dt.date(2024, 3, 2), 2)]
+
+
+def test_refresh_from_lake_follows_the_loaded_days(spark, data_root, scratch_dir):
+    from tripflow.plans import loads
+    from tripflow.sources import lake
+
+    trips = read_table(spark, f"{data_root}/sf0.001", "trips")
+    ws = loads.Workspace(f"{scratch_dir}/ws", database="rollup_refresh")
+    days = [dt.date(2024, 7, 1), dt.date(2024, 7, 2)]
+    loads.load_days(spark, trips, ws, days, publish_table=False)
+    root = f"{scratch_dir}/rollup"
+    rollup.refresh_from_lake(spark, ws.lake, root, days)
+    expected = rollup.hourly_route_rollup(lake.read_lake(spark, ws.lake)).collect()
+    assert expected
+    assert_same(rollup.read_rollup(spark, root).collect(), expected)
+    # A later day of the same month rewrites the month folder with both loads.
+    loads.load_days(spark, trips, ws, [dt.date(2024, 7, 20)], publish_table=False)
+    rollup.refresh_from_lake(spark, ws.lake, root, [dt.date(2024, 7, 20)])
+    assert_same(
+        rollup.busiest_hours_per_day(rollup.read_rollup(spark, root)).collect(),
+        reports.busiest_hours_per_day(lake.read_lake(spark, ws.lake)).collect(),
+        ordered=True,
+    )

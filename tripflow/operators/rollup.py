@@ -22,14 +22,16 @@ only their months' folders.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions.columns import route_label, utc_date, utc_hour
+from tripflow.functions.columns import as_date, route_label, utc_date, utc_hour
 from tripflow.functions.ranking import arg_max, top_k
 from tripflow.operators import reports
+from tripflow.sources import lake
 from tripflow.sources.tables import extract_days
 
 ROLLUP_SCHEMA = T.StructType(
@@ -90,6 +92,27 @@ def write_rollup(rollup: DataFrame, root: str) -> None:
     )
 
 
+def _month_span(first: _dt.date, last: _dt.date) -> tuple[_dt.date, _dt.date]:
+    """First day of ``first``'s month and last day of ``last``'s month."""
+    following = (last.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
+    return first.replace(day=1), following - _dt.timedelta(days=1)
+
+
+def refresh_from_lake(spark: SparkSession, lake_root: str, root: str, days: Sequence[_dt.date | str]) -> None:
+    """After a load of ``days``: recompute their months' rollup from the hourly lake.
+
+    The lake's folders then hold the loaded days with any merged late rows,
+    so the rollup follows what the published table serves.  Only the listed
+    months' ``date=`` folders are opened.  The lake holds no untimed rows, so
+    a rollup kept this way has no NULL-date group.
+    """
+    ordered = sorted({as_date(d) for d in days})
+    if not ordered:
+        return
+    first, last = _month_span(ordered[0], ordered[-1])
+    write_rollup(hourly_route_rollup(lake.read_lake(spark, lake_root, first, last)), root)
+
+
 def refresh_days(trips: DataFrame, root: str, first: _dt.date, last: _dt.date) -> None:
     """Recompute the stored rollup of the months holding the UTC days ``first``..``last``.
 
@@ -98,9 +121,7 @@ def refresh_days(trips: DataFrame, root: str, first: _dt.date, last: _dt.date) -
     trips are all gone keeps its old folder: dynamic overwrite replaces only
     months that have rows.
     """
-    month_first = first.replace(day=1)
-    following = (last.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
-    write_rollup(hourly_route_rollup(extract_days(trips, month_first, following - _dt.timedelta(days=1))), root)
+    write_rollup(hourly_route_rollup(extract_days(trips, *_month_span(first, last))), root)
 
 
 def read_rollup(spark: SparkSession, root: str, first: _dt.date | None = None, last: _dt.date | None = None) -> DataFrame:
