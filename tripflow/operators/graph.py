@@ -1,13 +1,12 @@
 """Station graph: connected service areas.
 
 Two station names are linked when trips between them, both directions
-together, reach a threshold.  Components are found by iterative minimum-label
-propagation over the edge DataFrame: every station starts with its own name as
-label and repeatedly takes the smallest label among itself and its
-neighbours, until no label changes.  The number of rounds is bounded by the
-graph's diameter; each round is one join and one aggregation over the
-(distinct, thresholded) edges, and its result is checkpointed so the plan does
-not grow with the number of rounds.
+together, reach a threshold.  Components are found by turning every component
+into a star around its smallest node: each round links the neighbours of every
+node with the smallest of them, first the larger neighbours and then the smaller
+ones, until no link changes.  Paths shorten by halves, so a long chain takes a
+few rounds, not one for each link.  Every round is checkpointed, so the plan does
+not grow and lost executors cost one round at most.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on propagation rounds; the diameter of a real station graph is far below it.
-MAX_ROUNDS = 200
-
 
 def route_links(trips: DataFrame, min_trips: int = 50) -> DataFrame:
     """Undirected links (a < b) between different names with at least ``min_trips`` trips."""
@@ -31,24 +27,34 @@ def route_links(trips: DataFrame, min_trips: int = 50) -> DataFrame:
     )
 
 
+def _linked_to_smallest(links: DataFrame, keep) -> DataFrame:
+    """Links (a > b) from each node's kept neighbours, and from itself, to the smallest among them."""
+    smallest = links.groupBy("node").agg(F.min("other").alias("least"))
+    smallest = smallest.select("node", F.least("node", "least").alias("least"))
+    moved = links.join(smallest, "node").where(keep).select(F.col("other").alias("a"), F.col("least").alias("b"))
+    own = smallest.select(F.col("node").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(own).where(F.col("a") != F.col("b")).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) where component is the smallest node name in its component."""
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    """(node, component) for every node of ``edges`` (a, b); component is its smallest node."""
+    a, b = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    links = edges.where(F.col("a") != F.col("b")).select(a, b).distinct().checkpoint()
+    before, now = None, _fingerprint(links)
+    while before != now:
+        down = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
+        up = links.select(F.col("b").alias("node"), F.col("a").alias("other"))
+        larger = _linked_to_smallest(down.unionByName(up), F.col("other") > F.col("node")).checkpoint()
+        links = _linked_to_smallest(
+            larger.select(F.col("a").alias("node"), F.col("b").alias("other")), F.lit(True)
+        ).checkpoint()
+        before, now = now, _fingerprint(links)
+    centres = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
 def station_route_components(trips: DataFrame, min_trips: int = 50) -> DataFrame:
