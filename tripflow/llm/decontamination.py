@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.tables import sent_if_small, stored
 
+# A power of two.
 WINDOW = 8
 # The part of a question's windows that must be in a document.
 LEAST_SHARE = 0.5
@@ -23,13 +24,12 @@ UNITS = (
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
     "month months year years cent cents dollar dollars euro euros percent degrees"
 ).split()
-SPACES = "[ \\t-\\r]+"
-SIGNS = ".,;:!?\"'()[]*_`"
+SIGNS = "[.,;:!?\"'()\\[\\]*_`]+"
 
 
 def one_spaced(text: Column) -> Column:
     """The text with single spaces between words; null counts as empty."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " "))
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), "[\\t-\\r][ \\t-\\r]*| [ \\t-\\r]+", " "))
 
 
 def template(spaced: Column) -> Column:
@@ -37,19 +37,26 @@ def template(spaced: Column) -> Column:
 
     A name is a capitalised word that follows a word in lower case or a comma.
     """
-    named = F.regexp_replace(spaced, r"(?<=[\p{Ll},] )\p{Lu}[\p{Ll}]+", NAME)
-    numbered = F.regexp_replace(named, r"(?<![^ $€£(])[$€£(]?[0-9][0-9.,:/%]*(?![^ )?!;])", NUMBER)
-    measured = F.regexp_replace(numbered, rf"(?<=# )({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", UNIT)
-    return F.lower(F.translate(measured, SIGNS, ""))
+    # Each pattern starts with a plain character, which keeps the search fast.
+    named = F.regexp_replace(spaced, r"\p{Lu}(?<=[\p{Ll},] .)\p{Ll}+", NAME)
+    numbered = F.regexp_replace(named, "[0-9][0-9.,:/]*", NUMBER)
+    measured = F.regexp_replace(numbered, rf"# (?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{NUMBER} {UNIT}")
+    return F.lower(F.regexp_replace(measured, SIGNS, ""))
 
 
-def _windows(words: Column, width: int) -> Column:
-    """A hash for each window of ``width`` words; a shorter text is one window."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(width))))
+def _windows(words: Column) -> Column:
+    """A hash for each window of ``WINDOW`` words; a shorter text is one window.
+
+    Neighbours are hashed together, then neighbouring pairs, then fours.
+    """
+    hashes, width = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while width < WINDOW:
+        after = F.slice(hashes, width + 1, F.greatest(F.size(words), F.lit(1)))
+        hashes, width = F.zip_with(hashes, after, lambda a, b: F.xxhash64(a, b)), 2 * width
+    return F.slice(hashes, 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(1)))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, least: float = LEAST_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE) -> DataFrame:
     """One row per document and question found in it: doc_id, text_id, item_id, share.
 
     ``text_id`` is the hash of the document's text, which tells apart rows that
@@ -59,13 +66,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, least
     items = benchmark.select("item_id", one_spaced(F.col("text")).alias("raw")).where(F.col("raw") != "").distinct()
     items = items.withColumn("words", F.split(template(F.col("raw")), " "))
     asked = stored(
-        items.select("item_id", F.posexplode(_windows(F.col("words"), width)).alias("item_at", "window")),
+        items.select("item_id", F.posexplode(_windows(F.col("words"))).alias("item_at", "window")),
         "benchmark-windows",
     )
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), one_spaced(F.col("text")).alias("raw"))
     read = texts.where(F.col("raw") != "").select("doc_id", "text_id", F.split(template(F.col("raw")), " ").alias("words"))
     met = (
-        read.select("doc_id", "text_id", F.posexplode(_windows(F.col("words"), width)).alias("at", "window"))
+        read.select("doc_id", "text_id", F.posexplode(_windows(F.col("words"))).alias("at", "window"))
         .join(sent_if_small(asked), "window")
         .groupBy("doc_id", "text_id", "item_id")
         .agg(F.count_distinct("item_at").alias("n"), F.mode(F.col("at") - F.col("item_at")).alias("shift"))
@@ -82,7 +89,7 @@ def _consistent(found: DataFrame, items: DataFrame, texts: DataFrame) -> DataFra
     slots = (
         items.select("item_id", F.posexplode("words").alias("item_at", "word"), F.split("raw", " ").alias("said"))
         .where(F.array_contains(marks, F.col("word")))
-        .select("item_id", "item_at", F.translate(F.get("said", F.col("item_at")), SIGNS, "").alias("asked"))
+        .select("item_id", "item_at", F.regexp_replace(F.get("said", F.col("item_at")), SIGNS, "").alias("asked"))
     )
     open_matches = stored(found.join(slots.select("item_id").distinct(), "item_id", "left_semi"), "matches-with-slots")
     plain = found.join(slots.select("item_id").distinct(), "item_id", "left_anti")
@@ -98,7 +105,7 @@ def _consistent(found: DataFrame, items: DataFrame, texts: DataFrame) -> DataFra
                     "slots",
                     lambda s: F.struct(
                         s["asked"].alias("asked"),
-                        F.translate(F.get("said", (s["item_at"] + F.col("shift")).cast("int")), SIGNS, "").alias("given"),
+                        F.regexp_replace(F.get("said", (s["item_at"] + F.col("shift")).cast("int")), SIGNS, "").alias("given"),
                     ),
                 )
             ).alias("slot"),
