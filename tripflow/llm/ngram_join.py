@@ -62,7 +62,9 @@ def frequent_ngrams(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
         if found:
             yield sums()
 
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    # Few large tasks see enough documents each to tell which n-grams are frequent.
+    texts = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    counts = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "gram").limit(RANKED).select("gram").toArrow()
     return top["gram"].to_numpy().view(np.uint64)
 
