@@ -250,7 +250,7 @@ def station_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Models --------------------------------------------------------------------------
 
 def forecast_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next week's hourly trips per start station, from the last eight weeks of history."""
+    """Next week's hourly trips per start station, from all history, recent weeks weighing more."""
     trips = _trips(spark, tables_dir)
     last = trips.agg(F.max(utc_date("start_time"))).first()[0]
     if last is None:

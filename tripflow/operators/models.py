@@ -57,25 +57,30 @@ def hourly_station_counts(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_demand_profile(trips: DataFrame, history_end: _dt.date, weeks: int = 8) -> DataFrame:
-    """(station, weekday, hour, expected) from the ``weeks`` weeks before ``history_end``."""
-    first = history_end - _dt.timedelta(days=7 * weeks)
-    counts = hourly_station_counts(trips).where(
-        (F.col("d") >= F.lit(first)) & (F.col("d") < F.lit(history_end))
-    )
-    return counts.groupBy("station", F.dayofweek("d").alias("weekday"), "hour").agg(
-        (F.sum("n") / F.lit(weeks)).cast("double").alias("expected")
+def fit_demand_profile(trips: DataFrame, history_end: _dt.date, half_life: float = 4.0) -> DataFrame:
+    """(station, weekday, hour, expected) from all trips before ``history_end``.
+
+    A week counts half as much as one ``half_life`` weeks later, so the profile
+    follows the season and stations that were idle lately keep a small forecast.
+    """
+    past = trips.where(F.col("start_time") < F.timestamp_seconds(F.unix_date(F.lit(history_end)) * 86400))
+    age = F.floor((F.datediff(F.lit(history_end), "d") - 1) / 7)
+    weighted = hourly_station_counts(past).withColumn("age", age).withColumn("w", F.pow(F.lit(0.5), F.col("age") / half_life))
+    oldest = weighted.agg(F.max("age")).first()[0] or 0
+    total = sum(0.5 ** (week / half_life) for week in range(oldest + 1))
+    return weighted.groupBy("station", F.dayofweek("d").alias("weekday"), "hour").agg(
+        (F.sum(F.col("n") * F.col("w")) / F.lit(total)).alias("expected")
     )
 
 
-def forecast_demand(trips: DataFrame, history_end: _dt.date, weeks: int = 8, days: int = 7) -> DataFrame:
+def forecast_demand(trips: DataFrame, history_end: _dt.date, half_life: float = 4.0, days: int = 7) -> DataFrame:
     """(start_station_name, forecast_hour, expected_trips) for ``days`` days from ``history_end``.
 
     Every station active in the history window gets every forecast hour
     (generated per station with ``explode``); hours its profile never saw are
     forecast as zero.
     """
-    profile = fit_demand_profile(trips, history_end, weeks)
+    profile = fit_demand_profile(trips, history_end, half_life)
     midnight = _dt.datetime(history_end.year, history_end.month, history_end.day, tzinfo=_dt.timezone.utc)
     start = int(midnight.timestamp())
     grid = (
@@ -115,8 +120,8 @@ def fit_duration_model(trips: DataFrame, prior: float = 20.0) -> tuple[float, di
     """Global mean of log minutes and one effect table per feature."""
     train = (
         duration_features(trips)
-        .where(F.col("duration_minutes").between(1, 24 * 60))
-        .withColumn("y", F.log(F.col("duration_minutes").cast("double")))
+        .where(F.col("duration_minutes").isNotNull())
+        .withColumn("y", F.log(F.least(F.greatest("duration_minutes", F.lit(1)), F.lit(24 * 60)).cast("double")))
         .select(*DURATION_FEATURES, "y")
     ).checkpoint()
     mean = train.agg(F.avg("y")).first()[0] or 0.0

@@ -123,11 +123,12 @@ def load_days(
     result = LoadResult(load_id, day_list, {(r["date"], r["hour"]): r["n"] for r in hour_rows})
     if result.rows > 0:
         write_hourly(batch, ws.lake, sizes=result.hour_counts)
-    append_ledger(spark, ws.ledger, result.day_counts(), load_id)
     if publish_table:
         publish(
             spark, ws.table, ws.lake, sorted(result.hour_counts), ws.database_location, known_nonempty=result.rows > 0
         )
+    # The ledger comes last: a day stopped before this is loaded and published again.
+    append_ledger(spark, ws.ledger, result.day_counts(), load_id)
     return result
 
 

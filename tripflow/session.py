@@ -17,7 +17,6 @@ path so that a lost executor's work can be redone anywhere.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,10 +45,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required: a machine-local fallback would lose
-    data as soon as an executor is replaced.  In local mode, where the
-    driver's disk is the only storage, an unset folder is replaced by a new
-    temporary one.  The same folder also backs ``DataFrame.checkpoint()``.
+    Where it is unset, a folder below ``spark.sql.warehouse.dir`` is used, which
+    executors share as well.  The same folder also backs ``DataFrame.checkpoint()``.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -57,12 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         found = sc.getCheckpointDir()
         root = found if found else None
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a shared folder for the "
-                "lake, ledgers and streaming checkpoints"
-            )
-        root = tempfile.mkdtemp(prefix="tripflow-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

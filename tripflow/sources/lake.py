@@ -100,8 +100,8 @@ def write_in_buckets(
     )
     keyed = (
         with_partition_keys(df)
-        .join(F.broadcast(layout), PARTITION_COLUMNS)
-        .withColumn("bucket", F.pmod(F.xxhash64(*TRIP_COLUMNS), F.col("buckets")))
+        .join(F.broadcast(layout), PARTITION_COLUMNS, "left")  # rows that came after the count stay
+        .withColumn("bucket", F.pmod(F.xxhash64(*TRIP_COLUMNS), F.coalesce("buckets", F.lit(1))))
         .repartition(tasks, *PARTITION_COLUMNS, "bucket")
         .select(*TRIP_COLUMNS, *PARTITION_COLUMNS)
     )
