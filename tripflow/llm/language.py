@@ -136,16 +136,24 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
             for block in text_blocks(_lowered(batch["text"]), 1):
                 buckets, times = np.unique(np.concatenate([subwords(block, n)[0] for n in SIZES]), return_counts=True)
                 yield pa.record_batch(
-                    [pa.array([buckets.tolist()]), pa.array([times.tolist()]), batch["lang"][block.first : block.first + 1]],
+                    [
+                        pa.array([buckets.astype(np.int32)]),
+                        pa.array([times.astype(np.int32)]),
+                        batch["lang"][block.first : block.first + 1],
+                    ],
                     ["buckets", "times", "lang"],
                 )
 
-    rows = sample.select("text", "lang").mapInArrow(count, "buckets array<long>, times array<long>, lang string")
-    found = []
-    for row in sorted(rows.collect(), key=lambda r: (r["lang"], r["buckets"], r["times"])):
-        if row["buckets"]:
-            times = np.array(row["times"], float)
-            found.append((np.array(row["buckets"]), times / times.sum(), languages.index(row["lang"])))
+    counted = sample.select("text", "lang").mapInArrow(count, "buckets array<int>, times array<int>, lang string").toArrow()
+    rows = [
+        (lang.as_py(), buckets.values.to_numpy(), times.values.to_numpy())
+        for buckets, times, lang in zip(counted["buckets"], counted["times"], counted["lang"])
+    ]
+    found = [
+        (buckets, times / times.sum(), languages.index(lang))
+        for lang, buckets, times in sorted(rows, key=lambda r: (r[0], r[1].tobytes(), r[2].tobytes()))
+        if len(buckets)
+    ]
     return fit(found, languages)
 
 
