@@ -30,6 +30,8 @@ WIDTH = 5
 PERCENT = 80
 # N-grams whose rank is known; the rest count as rare.  This affects speed, not results.
 RANKED = 1 << 18
+# Bits that tell whether an even or odd number of a set's n-grams fall on each.
+PARITY_BITS = 256
 # Members of a prefix tree.
 LOT = 64
 
@@ -92,6 +94,12 @@ def rare_part(size: int, percent: int = PERCENT) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """For each value of the top byte, whether an odd number of ``grams`` has it, as four longs."""
+    odd = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 @dataclass
 class _Branch:
     run: np.ndarray
@@ -181,28 +189,38 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_sets(rare: DataFrame, sets_of, percent: int = PERCENT) -> DataFrame:
     """(node, component) over sets with a similar other one.
 
-    ``rare`` has a row (gram, set_id, size) for each rare n-gram of each distinct
-    set; ``sets_of(ids)`` returns the ordered n-grams of the sets it is given.
+    ``rare`` has a row (gram, set_id, size, rarer) for each rare n-gram of each set,
+    ``rarer`` being how many of the set's n-grams come after it in the global order;
+    ``sets_of(ids)`` returns the ordered n-grams of the sets it is given, and their parity.
     """
-    centres = rare.groupBy("gram").agg(F.min(F.struct("set_id", "size")).alias("centre"), F.max("set_id").alias("last"))
-    shared = centres.where(F.col("centre.set_id") < F.col("last")).select("gram", "centre")
-    met = stored(rare.join(shared, "gram"), "shared-ngrams")
+    # The set with the fewest n-grams of its own is the likeliest to be similar to many.
+    own = F.struct((F.col("rarer") / F.col("size")).alias("share"), "set_id", "size")
+    centres = rare.groupBy("gram").agg(
+        F.min(own).alias("centre"), F.min("set_id").alias("first"), F.max("set_id").alias("last")
+    )
+    shared = centres.where(F.col("first") < F.col("last")).select("gram", "centre")
+    # Documents with equal sets give equal rows, of which one is enough.
+    met = stored(rare.join(shared, "gram").distinct(), "shared-ngrams")
     sets = stored(sets_of(met.select("set_id").distinct()), "candidate-sets")
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) of fitting sizes (a_size, b_size) that share enough rare n-grams."""
-        a, b = F.col("a_size"), F.col("b_size")
-        fitting = pairs.where((100 * a >= percent * b) & (100 * b >= percent * a))
-        counted = fitting.groupBy("a", "b", "a_size", "b_size").agg(F.count(F.lit(1)).alias("n"))
-        return counted.where(F.col("n") >= _least_shared(a, b, percent)).select("a", "b")
-
+    a, b = F.col("a_size"), F.col("b_size")
+    fitting = (100 * a >= percent * b) & (100 * b >= percent * a)
     to_centre = met.where(F.col("centre.set_id") != F.col("set_id")).select(
         F.col("centre.set_id").alias("a"), F.col("set_id").alias("b"), F.col("centre.size").alias("a_size"), F.col("size").alias("b_size")
     )
-    links = stored(_compared(stored(likely(to_centre), "likely-pairs"), sets, percent), "ngram-links")
+    counted = to_centre.where(fitting).groupBy("a", "b", "a_size", "b_size").agg(F.count(F.lit(1)).alias("n"))
+    likely = counted.where(F.col("n") >= _least_shared(a, b, percent)).select("a", "b")
+    links = stored(_compared(stored(likely, "likely-pairs"), sets, percent), "ngram-links")
     parts = connected_components(links)
-    across = pairs_across(met.select("gram", F.col("set_id").alias("node"), "size"), "gram", parts, ("size",))
-    more = stored(_compared(stored(likely(across), "likely-pairs"), sets, percent), "ngram-links")
+    # Two sets share none of the n-grams after the last one they have in common.  They can
+    # only be similar if, both together, those are few enough for their sizes.
+    room = (100 - percent) * F.col("size") - (100 + percent) * F.col("rarer")
+    nodes = met.select("gram", "set_id", room.alias("room"), "size").join(sets.select("set_id", "parity"), "set_id")
+    # Every bit in which the parities differ is an n-gram that only one of the two has.
+    apart = sum(F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_BITS // 64))
+    close = fitting & ((100 + percent) * apart <= (100 - percent) * (a + b))
+    across = pairs_across(nodes.withColumnRenamed("set_id", "node"), "gram", parts, close)
+    more = stored(_compared(stored(across, "likely-pairs"), sets, percent), "ngram-links")
     return parts if more.isEmpty() else connected_components(links.unionByName(more))
 
 
@@ -241,17 +259,19 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                 ordered = [order(g).view(np.int64) for g in sets]
                 ends = np.concatenate([[0], np.cumsum(list(map(len, ordered)))]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ordered))
-                yield pa.record_batch([batch["set_id"].slice(first, len(sets)), lists], ["set_id", "grams"])
+                parities = pa.array([parity(g) for g in sets], pa.list_(pa.int64()))
+                yield pa.record_batch([batch["set_id"].slice(first, len(sets)), lists, parities], ["set_id", "grams", "parity"])
 
     schema = "doc_id long, text_id long, size long, set_id long, rare array<long>"
     rows = stored(texts.mapInArrow(digest, schema), "ngram-sets")
-    distinct = rows.where(F.col("size") > 0).select("set_id", "size", F.explode("rare").alias("gram"))
+    distinct = rows.where(F.col("size") > 0).select("set_id", "size", F.posexplode("rare").alias("at", "gram"), F.size("rare").alias("n"))
+    distinct = distinct.select("set_id", "size", "gram", (F.col("n") - F.col("at") - 1).alias("rarer"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         one_text = rows.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
         wanted = sent_if_small(stored(one_text, "wanted-texts"))
         found = texts.select("text_id", "text").join(wanted, "text_id").dropDuplicates(["text_id"])
-        return found.select("set_id", "text").mapInArrow(in_order, "set_id long, grams array<long>")
+        return found.select("set_id", "text").mapInArrow(in_order, "set_id long, grams array<long>, parity array<long>")
 
     parts = similar_sets(distinct, sets_of, percent)
     nodes = rows.where(F.col("size") > 0).groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))

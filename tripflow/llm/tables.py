@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.session import new_workspace
@@ -56,24 +56,29 @@ def sent_if_small(narrow: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= most else narrow
 
 
-def pairs_across(met: DataFrame, key: str, parts: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
-    """Pairs of nodes that meet in a ``key`` but lie in different components.
+def pairs_across(nodes: DataFrame, key: str, parts: DataFrame, fits: Column) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of nodes that meet in a ``key`` but lie in different components.
 
-    ``met`` has (key, node, carried columns), ``parts`` (node, component); a node
-    without a component is its own.  Returns a, b and the carried columns of both
-    as a_... and b_..., once for each key they share.  Keys whose nodes all belong
-    together, however many, produce nothing.
+    ``nodes`` has (key, node, room) and columns that ``fits`` reads as a_... and b_...;
+    ``parts`` has (node, component), and a node without a component is its own.  Two
+    nodes pair only if their ``room`` adds up to 0 or more and ``fits`` holds, which is
+    symmetric.  Keys whose nodes all belong together, however many, produce nothing.
     """
-    placed = met.join(parts, "node", "left").select(
-        key, "node", *carried, F.coalesce("component", "node").alias("component")
+    placed = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spread = placed.groupBy(key).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("room").alias("most")
     )
-    spread = placed.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = stored(placed.join(spread.where(F.col("low") < F.col("high")).select(key), key), "mixed-keys")
-    inside = mixed.select(key, "component").distinct()
-    sides = [inside.select(key, F.col("component").alias(f"{side}_part")) for side in "ab"]
-    pairs = sides[0].join(sides[1], key).where(F.col("a_part") < F.col("b_part"))
-    for side in "ab":
-        columns = [F.col(c).alias(f"{side}_{c}") for c in carried]
-        members = mixed.select(key, F.col("component").alias(f"{side}_part"), F.col("node").alias(side), *columns)
-        pairs = pairs.join(members, [key, f"{side}_part"])
-    return pairs.drop(key, "a_part", "b_part")
+    mixed = placed.join(spread.where(F.col("low") < F.col("high")).select(key, "most"), key)
+    # A node without room for the roomiest one of its key pairs with none.
+    mixed = stored(mixed.where(F.col("room") + F.col("most") >= 0).drop("most"), "mixed-keys")
+    inside = mixed.groupBy(key, "component").agg(F.count(F.lit(1)).alias("n"), F.max("room").alias("most"))
+    a, b = (inside.select(*[F.col(c).alias(f"{side}_{c}") for c in inside.columns]) for side in "ab")
+    members_a, members_b = (mixed.select(*[F.col(c).alias(f"{side}_{c}") for c in mixed.columns]) for side in "ab")
+    # The smaller component is a, so that its few members look for partners among the many.
+    smaller = F.struct("a_n", "a_component") < F.struct("b_n", "b_component")
+    pairs = a.join(b, (F.col(f"a_{key}") == F.col(f"b_{key}")) & smaller & (F.col("a_most") + F.col("b_most") >= 0))
+    pairs = pairs.select(f"a_{key}", "a_component", "b_component", "b_most").join(members_a, [f"a_{key}", "a_component"])
+    pairs = pairs.where(F.col("a_room") + F.col("b_most") >= 0).withColumnRenamed("b_component", "other")
+    met = (F.col(f"a_{key}") == F.col(f"b_{key}")) & (F.col("other") == F.col("b_component"))
+    found = pairs.join(members_b, met & (F.col("a_room") + F.col("b_room") >= 0) & fits)
+    return found.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
