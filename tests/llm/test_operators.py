@@ -93,6 +93,22 @@ def test_repeated_lines_leave_one_occurrence(spark, nothing):
     assert found[3] == (None, 0) and found[4] == ("", 0) and found[5] == ("", 1) and found[6][1] == 0
     assert line_dedup.dedupe_lines(nothing).count() == 0
 
+def _rewritten(rng, n, share):
+    """A made-up line of ``n`` words, and the same line with a share of its words replaced."""
+    words = rng.integers(10**6, 10**7, n)
+    changed = words.copy()
+    changed[rng.choice(n, max(1, int(share * n)), replace=False)] = rng.integers(10**6, 10**7, max(1, int(share * n)))
+    return [" ".join("".join(chr(97 + int(d)) for d in str(w)) for w in line) for line in (words, changed)]
+
+
+def test_nearly_all_similar_lines_meet(spark):
+    rng = np.random.default_rng(4)
+    pairs = [_rewritten(rng, n, share) for n, share in ((10, 0.1), (20, 0.05), (20, 0.2), (57, 0.06), (57, 0.19)) for _ in range(60)]
+    made = spark.createDataFrame([(i, line) for i, line in enumerate(sum(pairs, []))], "doc_id long, text string")
+    removed = line_dedup.dedupe_lines(made).where("n_removed = 1").select("doc_id").collect()
+    assert all(r["doc_id"] % 2 for r in removed)
+    assert len(removed) >= 0.98 * len(pairs)
+
 
 def test_questions_are_found_with_other_values(spark, nothing):
     asked = "Today Tom has 3 apples and Tom eats 3 of them before 5 km of walking home again."
