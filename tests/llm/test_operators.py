@@ -109,6 +109,20 @@ def test_nearly_all_similar_lines_meet(spark):
     assert all(r["doc_id"] % 2 for r in removed)
     assert len(removed) >= 0.98 * len(pairs)
 
+def test_long_lines_are_aligned_after_insertions(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for n, at, more in ((240, 3, 1), (960, 3, 1), (960, 100, 60), (3000, 10, 400)):
+        line, other = (_rewritten(rng, k, 0)[0].split() for k in (n, more))
+        rows += [" ".join(line), " ".join([*line[:at], *other, *line[at:]])]
+        rows += [" ".join(_rewritten(rng, n, 0)[0].split()), " ".join(reversed(line))]
+    half = rows[4].split()
+    rows.append(" ".join([*half[:480], *_rewritten(rng, 480, 0)[0].split()]))
+    rows += ["one two three " * 2000, "one two three " * 1000 + "four " + "one two three " * 1000]
+    made = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    removed = {r["doc_id"] for r in line_dedup.dedupe_lines(made).where("n_removed = 1").collect()}
+    assert removed == {1, 5, 9, 13, 18}
+
 
 def test_questions_are_found_with_other_values(spark, nothing):
     asked = "Today Tom has 3 apples and Tom eats 3 of them before 5 km of walking home again."
