@@ -123,6 +123,13 @@ def test_long_lines_are_aligned_after_insertions(spark):
     removed = {r["doc_id"] for r in line_dedup.dedupe_lines(made).where("n_removed = 1").collect()}
     assert removed == {1, 5, 9, 13, 18}
 
+def test_short_lines_and_unspaced_scripts_are_deduplicated(spark):
+    unspaced = "春天的早晨我们沿着河边慢慢走到山脚下的小村庄"
+    texts = ["Read more\n12\n\n--", "Read more\n15\n\n--", unspaced, unspaced.replace("早晨", "傍晚"), "read more!"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.dedupe_lines(made).collect()}
+    assert found == {0: texts[0], 1: "15\n", 2: unspaced, 3: "", 4: "read more!"}
+
 
 def test_questions_are_found_with_other_values(spark, nothing):
     asked = "Today Tom has 3 apples and Tom eats 3 of them before 5 km of walking home again."
