@@ -82,6 +82,13 @@ def test_packing_patterns_hold_the_histogram():
     assert sum((Counter({n: p.count * k for n, k in Counter(p.lengths).items()}) for p in patterns), Counter()) == histogram
     assert all(sum(p.lengths) <= 10 for p in patterns)
 
+def test_packing_a_frequent_length_leaves_little_padding():
+    assert sum(p.count for p in packing.packing_patterns({400: 1_000_001}, 2048)) == 200_001
+    mixed = {400: 5_000} | {n: 3 for n in range(1, 2049)}
+    patterns = packing.packing_patterns(mixed, 2048)
+    assert sum((Counter({n: p.count * k for n, k in Counter(p.lengths).items()}) for p in patterns), Counter()) == mixed
+    assert 2048 * sum(p.count for p in patterns) <= 1.01 * sum(n * k for n, k in mixed.items())
+
 
 def test_repeated_lines_leave_one_occurrence(spark, nothing):
     line = "one two three four five six seven eight nine ten"

@@ -129,9 +129,11 @@ def packing_patterns(histogram: dict[int, int], sequence: int = SEQUENCE) -> lis
         while left:
             room = max((r for r, found in by_room.items() if found), default=0)
             if room < length:
-                # A new sequence takes as many pieces of this length as leave no better room elsewhere.
-                pattern = Pattern(left, [length])
-                by_room.setdefault(sequence - length, []).append(pattern)
+                # New sequences take as many pieces of this length as fit, the last one what is left over.
+                together = sequence // length
+                for count, pieces in ((left // together, together), (1, left % together)):
+                    if count and pieces:
+                        by_room.setdefault(sequence - pieces * length, []).append(Pattern(count, [length] * pieces))
                 break
             pattern = by_room[room].pop()
             if pattern.count > left:
