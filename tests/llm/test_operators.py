@@ -154,6 +154,18 @@ def test_questions_are_found_with_other_values(spark, nothing):
     assert decontamination.find_leaks(nothing, benchmark).count() == 0
     assert decontamination.find_leaks(made, benchmark.limit(0)).count() == 0
 
+def test_short_questions_are_found_inside_longer_texts(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who wrote it?")], "item_id long, text string")
+    rows = [
+        (1, "In the quiz they asked: What is the capital of France? Nobody in the room knew."),
+        (2, "What is the capital of France?"),
+        (3, "The capital of France is a large city on a river, as everybody knows."),
+        (4, "who wrote it"),
+        (5, "wrote it"),
+    ]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (4, 2)]
+
 
 def test_pieces_are_the_longest_matches(docs, nothing, tmp_path):
     vocabulary = {"w", "w1", "12", "2", "an", "ang", "hang", "change", "it"}

@@ -45,7 +45,7 @@ def template(spaced: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """A hash for each window of ``WINDOW`` words; a shorter text is one window.
+    """A hash for each window of ``WINDOW`` words; a shorter text has none.
 
     Neighbours are hashed together, then neighbouring pairs, then fours.
     """
@@ -53,7 +53,13 @@ def _windows(words: Column) -> Column:
     while width < WINDOW:
         after = F.slice(hashes, width + 1, F.greatest(F.size(words), F.lit(1)))
         hashes, width = F.zip_with(hashes, after, lambda a, b: F.xxhash64(a, b)), 2 * width
-    return F.slice(hashes, 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(1)))
+    return F.slice(hashes, 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(0)))
+
+
+def _short_windows(words: Column, width: int) -> Column:
+    """A hash for each window of ``width`` words."""
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1))))
+    return F.coalesce(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width))), F.array().cast("array<long>"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE) -> DataFrame:
@@ -65,14 +71,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
     """
     items = benchmark.select("item_id", one_spaced(F.col("text")).alias("raw")).where(F.col("raw") != "").distinct()
     items = items.withColumn("words", F.split(template(F.col("raw")), " "))
-    asked = stored(
-        items.select("item_id", F.posexplode(_windows(F.col("words"))).alias("item_at", "window")),
-        "benchmark-windows",
-    )
+    # A question shorter than a window is one window of its own length.
+    whole = F.when(F.size("words") < WINDOW, F.array(F.xxhash64("words"))).otherwise(_windows(F.col("words")))
+    asked = stored(items.select("item_id", F.posexplode(whole).alias("item_at", "window")), "benchmark-windows")
+    short = items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW).distinct().collect()
+    windows = [_windows(F.col("words")), *[_short_windows(F.col("words"), r["n"]) for r in short]]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), one_spaced(F.col("text")).alias("raw"))
     read = texts.where(F.col("raw") != "").select("doc_id", "text_id", F.split(template(F.col("raw")), " ").alias("words"))
     met = (
-        read.select("doc_id", "text_id", F.posexplode(_windows(F.col("words"))).alias("at", "window"))
+        read.select("doc_id", "text_id", F.explode(F.array(*windows)).alias("windows"))
+        .select("doc_id", "text_id", F.posexplode("windows").alias("at", "window"))
         .join(sent_if_small(asked), "window")
         .groupBy("doc_id", "text_id", "item_id")
         .agg(F.count_distinct("item_at").alias("n"), F.mode(F.col("at") - F.col("item_at")).alias("shift"))
