@@ -166,6 +166,20 @@ def test_short_questions_are_found_inside_longer_texts(spark):
     found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (4, 2)]
 
+def test_questions_are_found_with_equal_new_values_and_added_words(spark):
+    asked = (
+        "On the way home Tom buys 3 apples and 5 pears at the market near the old bridge and then "
+        "he gives 3 of the apples to a friend who lives there, so how many are left for him?"
+    )
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    rows = [
+        (1, asked.replace("3", "4").replace("5", "4")),
+        (2, asked.replace("the old bridge", "the very old bridge")),
+        (3, asked.replace("gives 3", "gives 2")),
+    ]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(r["doc_id"] for r in found) == [1, 2]
+
 
 def test_pieces_are_the_longest_matches(docs, nothing, tmp_path):
     vocabulary = {"w", "w1", "12", "2", "an", "ang", "hang", "change", "it"}

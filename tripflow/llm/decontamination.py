@@ -2,8 +2,8 @@
 
 Texts are turned into templates: numbers, names and units become typed
 placeholders.  Windows of template words are joined by hash.  Where a question has
-placeholders, what stands for them in the document must match the question one to
-one, so the same question with new values is found and a chance likeness is not.
+placeholders, equal values of the question must be equal in the document too, so the
+same question with new values is found and a chance likeness is not.
 """
 
 from __future__ import annotations
@@ -83,7 +83,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
         .select("doc_id", "text_id", F.posexplode("windows").alias("at", "window"))
         .join(sent_if_small(asked), "window")
         .groupBy("doc_id", "text_id", "item_id")
-        .agg(F.count_distinct("item_at").alias("n"), F.mode(F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(
+            F.count_distinct("item_at").alias("n"),
+            F.mode(F.col("at") - F.col("item_at")).alias("shift"),
+            F.collect_set(F.struct("item_at", (F.col("at") - F.col("item_at")).alias("shift"))).alias("met"),
+        )
     )
     sizes = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
     found = met.join(F.broadcast(sizes), "item_id").where(F.col("n") >= least * F.col("windows"))
@@ -92,19 +96,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
 
 
 def _consistent(found: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Matches whose placeholders stand for one value each, and different ones for different values."""
+    """Matches in which equal values of the question are equal in the document.
+
+    A value's place in the document follows from the matching windows around it; one
+    that no such window covers is not compared.
+    """
     marks = F.array(*map(F.lit, (NUMBER, NAME, UNIT)))
     slots = (
-        items.select("item_id", F.posexplode("words").alias("item_at", "word"), F.split("raw", " ").alias("said"))
+        items.select(
+            "item_id",
+            F.posexplode("words").alias("item_at", "word"),
+            F.split("raw", " ").alias("said"),
+            (F.size(F.array_except("words", marks)) == 0).alias("bare"),
+        )
         .where(F.array_contains(marks, F.col("word")))
-        .select("item_id", "item_at", F.regexp_replace(F.get("said", F.col("item_at")), SIGNS, "").alias("asked"))
+        .select("item_id", "item_at", "bare", F.regexp_replace(F.get("said", F.col("item_at")), SIGNS, "").alias("asked"))
     )
     open_matches = stored(found.join(slots.select("item_id").distinct(), "item_id", "left_semi"), "matches-with-slots")
     plain = found.join(slots.select("item_id").distinct(), "item_id", "left_anti")
     keys = ["doc_id", "text_id", "item_id", "share"]
+
+    def shift(slot: Column) -> Column:
+        covering = F.filter("met", lambda w: (slot["item_at"] >= w["item_at"]) & (slot["item_at"] < w["item_at"] + WINDOW))
+        # A window that occurs several times counts where most of the question is.
+        nearest = F.transform(covering, lambda w: F.struct(F.abs(w["shift"] - F.col("shift")), w["shift"].alias("shift")))
+        return F.array_min(nearest)["shift"]
+
     said = (
         texts.join(sent_if_small(open_matches), ["doc_id", "text_id"])
-        .join(slots.groupBy("item_id").agg(F.collect_list(F.struct("item_at", "asked")).alias("slots")), "item_id")
+        .join(slots.groupBy("item_id").agg(F.collect_list(F.struct("item_at", "bare", "asked")).alias("slots")), "item_id")
         .withColumn("said", F.split("raw", " "))
         .select(
             *keys,
@@ -112,19 +132,21 @@ def _consistent(found: DataFrame, items: DataFrame, texts: DataFrame) -> DataFra
                 F.transform(
                     "slots",
                     lambda s: F.struct(
+                        s["bare"].alias("bare"),
                         s["asked"].alias("asked"),
-                        F.regexp_replace(F.get("said", (s["item_at"] + F.col("shift")).cast("int")), SIGNS, "").alias("given"),
+                        F.regexp_replace(F.get("said", (s["item_at"] + shift(s)).cast("int")), SIGNS, "").alias("given"),
                     ),
                 )
             ).alias("slot"),
         )
         .select(*keys, "slot.*")
     )
-    pairs = F.count_distinct("asked", "given")
-    one_to_one = said.where(F.col("given").isNotNull()).groupBy(*keys).agg(
-        ((pairs == F.count_distinct("asked")) & (pairs == F.count_distinct("given"))).alias("fits")
-    )
-    return plain.select(*keys).unionByName(one_to_one.where("fits").select(*keys))
+    compared = F.when(F.col("given").isNotNull(), F.col("asked"))
+    fits = F.count_distinct("asked", "given") == F.count_distinct(compared)
+    # A question of nothing but values is only found with its own.
+    other = F.bool_or(F.col("bare") & ~F.col("asked").eqNullSafe(F.col("given")))
+    consistent = said.groupBy(*keys).agg((fits & ~other).alias("fits"))
+    return plain.select(*keys).unionByName(consistent.where("fits").select(*keys))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
