@@ -279,6 +279,18 @@ def test_neighbours_reach_the_promised_recall(spark):
     assert len(neighbours.nearest_neighbours(made.limit(5).where("vec_id < 5")).collect()) == 4
     assert neighbours.nearest_neighbours(made.limit(0)).count() == 0
 
+def test_neighbours_are_found_with_many_projections(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 5)
+    n = 6000
+    assert round(math.log(n / neighbours.BUCKET_ROWS, 3)) >= 6
+    vectors = np.random.default_rng(8).normal(size=(n, 24))
+    made = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_neighbours(made).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(n // 20), np.arange(0, n, 20)] = -np.inf
+    true = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in row}
+    assert len(found & true) >= 0.9 * len(true)
+
 
 def test_addresses_are_judged_by_the_longest_rule(spark):
     urls = {

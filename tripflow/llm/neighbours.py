@@ -22,10 +22,15 @@ from pyspark.sql import functions as F
 from tripflow.llm.tables import stored
 
 TABLES = 4
+# The fewest buckets a query visits in a table; they grow until the neighbours of a sample are found.
 PROBES = 12
+RECALL = 0.95
+SAMPLED_QUERIES = 200
 STEP = 2.0
 # With this many rows to a bucket, the projections per table grow with the logarithm of the rows.
 BUCKET_ROWS = 500
+# Queries whose buckets are chosen at a time.
+TOGETHER = 512
 # A bucket is searched in lots of this many vectors, and against as many queries at a time.
 LOT = 2048
 
@@ -84,6 +89,10 @@ class Projections:
 
     def visits(self, vectors: np.ndarray) -> np.ndarray:
         """The buckets that each query visits: in each table the likeliest ``probes``."""
+        parts = [self._visits(vectors[i : i + TOGETHER]) for i in range(0, len(vectors), TOGETHER)]
+        return np.concatenate(parts)
+
+    def _visits(self, vectors: np.ndarray) -> np.ndarray:
         places = self._places(vectors, True).reshape(len(vectors), self.tables, self.per_table)
         own = np.floor(places)
         inside = places - own
@@ -156,6 +165,25 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _reaching(index, queries: np.ndarray, neighbours: np.ndarray, probes: int, moves: int) -> Projections | None:
+    """The index with the fewest probes, doubled from ``probes``, that finds enough of the pairs (query, neighbour).
+
+    None if even all ``moves`` to neighbouring buckets find too few.
+    """
+    while True:
+        found = index(probes)
+        if not len(queries):
+            return found
+        asked, where = np.unique(queries, axis=0, return_inverse=True)
+        visited, held = found.visits(asked), found.buckets(neighbours)
+        met = [np.isin(own, visited[i]).any() for own, i in zip(held, where.ravel(), strict=True)]
+        if np.mean(met) >= RECALL:
+            return found
+        if probes >= moves:
+            return None
+        probes *= 2
+
+
 def nearest_neighbours(
     rows: DataFrame, every: int = 20, k: int = 20, tables: int = TABLES, probes: int = PROBES
 ) -> DataFrame:
@@ -165,8 +193,9 @@ def nearest_neighbours(
     are null, zero, shorter than others, or hold null or non-finite components
     take no part.  Rows
     with the query's own id are not its neighbours, and repeated rows count
-    once.  Queries for which the buckets offer fewer than ``k`` are compared
-    with all vectors.
+    once.  How many buckets a query visits follows from the true neighbours of
+    some queries.  Queries for which the buckets offer fewer than ``k`` are
+    compared with all vectors.
     """
     vectors = stored(usable_vectors(rows), "vectors")
     facts = vectors.agg(F.count(F.lit(1)), F.max(_square("v")), F.max(F.size("v"))).first()
@@ -179,7 +208,21 @@ def nearest_neighbours(
     per_table = round(math.log(max(1, facts[0] / BUCKET_ROWS), 3))
     if per_table == 0:
         return compared_with_all(queries)
-    index = Projections(facts[2], per_table, math.sqrt(facts[1]), tables, probes)
+    sample = stored(queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLED_QUERIES), "sampled-queries")
+    true = stored(compared_with_all(sample).select("query_id", "vec_id"), "sampled-neighbours")
+    pairs = (
+        vectors.join(F.broadcast(true), "vec_id")
+        .select("query_id", F.col("v").alias("near"))
+        .join(F.broadcast(sample.select(F.col("vec_id").alias("query_id"), "v")), "query_id")
+        .select("v", "near")
+        .toArrow()
+    )
+    asked, near = (_matrix(pairs[c].combine_chunks()) if pairs.num_rows else np.empty((0, facts[2])) for c in ("v", "near"))
+    index = _reaching(
+        lambda n: Projections(facts[2], per_table, math.sqrt(facts[1]), tables, n), asked, near, probes, 3**per_table
+    )
+    if index is None:
+        return compared_with_all(queries)
 
     def in_buckets(df: DataFrame, places) -> DataFrame:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
