@@ -325,3 +325,15 @@ def test_scores_follow_exact_counts(docs, nothing):
         assert r["base_score"] == pytest.approx(want[r["doc_id"]][3])
         assert r["score"] < 0
     assert lm.score_documents(nothing).count() == 0
+
+def test_pairs_of_rare_words_count_in_every_part_of_the_filter(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"x{i}" for i in rng.integers(0, 3000, 3000)) for _ in range(30)]
+    learnt, held_out = ([i for i in range(400) if (zlib.crc32(str(i).encode()) % 10 == 0) == out] for out in (False, True))
+    rows = [(i, f"{t} rare pair" if n < 4 else t) for n, (i, t) in enumerate(zip(learnt, texts, strict=False))]
+    rows += [(held_out[0], "rare pair"), (held_out[1], "pair rare")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r["doc_id"]: r["score"] for r in lm.score_documents(made).collect()}
+    assert whole[held_out[0]] > whole[held_out[1]] + 1
+    monkeypatch.setattr(lm, "SEGMENTS", 16)
+    assert {r["doc_id"]: r["score"] for r in lm.score_documents(made).collect()} == pytest.approx(whole)

@@ -2,15 +2,14 @@
 
 The model keeps the logarithm of each n-gram's count in one Bloom filter: an
 n-gram of level q is entered q times, together with the numbers 1 to q, and its
-level is read back by asking for 1, 2, 3 ... until the filter says no.  Singles
-and pairs of words are kept.  The filter has a fixed size whatever the corpus;
-when it would overflow, the n-grams of the lowest levels are left out, and score
-as unseen.  Counts are gathered over all training documents.
+level is read back by asking for 1, 2, 3 ... until the filter says no.  All single
+words and pairs of words are kept.  The filter grows with the corpus; when it is too
+large for a task's memory, the texts are read once for each part of it.  Counts are
+gathered over all training documents.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,14 +23,15 @@ from tripflow.llm.language import fold
 from tripflow.llm.tables import stored
 from tripflow.llm.words import mix, text_blocks, word_hashes
 
-# The filter: so many segments of so many bits, 32 MB in all.
+# A task holds so many segments of the filter, of so many bits each, 32 MB in all.
 SEGMENTS = 64
+# The fewest segments of a filter, a power of two as all their numbers.
+LEAST_SEGMENTS = 64
 SEGMENT_BITS = 1 << 22
 HASHES = 4
 # Counts that every task knows by heart belong to words with at least this share
 # of all tokens, so there are at most 1 / share of them.
 COMMON_SHARE = 1 / (1 << 22)
-PAIR_SHARE = 1 / (1 << 14)
 PAIR_WEIGHT = 0.1
 
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -100,23 +100,22 @@ def level(n):
     return F.floor(F.log2(n)).cast("int") + 1
 
 
-def _positions(grams: np.ndarray, step: np.ndarray | int) -> Iterator[np.ndarray]:
-    """Bits of the filter that stand for "this n-gram has at least this level"."""
-    start = (grams >> np.uint64(58)) * np.uint64(SEGMENT_BITS)
+def _positions(grams: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    """Bits of an n-gram's segment that stand for "this n-gram has at least this level"."""
     marked = mix(grams + np.uint64(0x9E3779B97F4A7C15) * np.asarray(step, np.uint64))
     second = (marked >> np.uint64(32)) | np.uint64(1)
     for i in range(HASHES):
-        yield start + (marked + np.uint64(i) * second) % np.uint64(SEGMENT_BITS)
+        yield (marked + np.uint64(i) * second) % np.uint64(SEGMENT_BITS)
 
 
 class CountFilter:
-    """The Bloom filter of quantised counts, as bytes."""
+    """Some segments of the Bloom filter of quantised counts, from number ``first`` of ``segments``."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def __init__(self, bits: np.ndarray, first: int, segments: int):
+        self.bits, self.first, self.segments = bits, first, segments
 
     @classmethod
-    def build(cls, grams: DataFrame) -> CountFilter:
+    def build(cls, grams: DataFrame, first: int, segments: int) -> CountFilter:
         """Enter (gram, level); each task fills the segments of the n-grams it holds."""
 
         def fill(rows: pa.Table) -> pa.Table:
@@ -124,57 +123,67 @@ class CountFilter:
             bits = np.zeros(SEGMENT_BITS, bool)
             for step in range(1, int(levels.max()) + 1):
                 for at in _positions(keys[levels >= step], step):
-                    bits[at % np.uint64(SEGMENT_BITS)] = True
-            return pa.table({"segment": [int(keys[0] >> np.uint64(58))], "bits": [np.packbits(bits).tobytes()]})
+                    bits[at] = True
+            return pa.table({"segment": [rows["segment"][0].as_py()], "bits": [np.packbits(bits).tobytes()]})
 
-        segment = F.shiftrightunsigned("gram", 58)
-        filled = grams.withColumn("segment", segment).groupBy("segment").applyInArrow(fill, "segment long, bits binary")
+        held = min(SEGMENTS, segments)
+        segment = F.shiftrightunsigned("gram", 65 - segments.bit_length())
+        chosen = grams.withColumn("segment", segment).where(F.col("segment").between(first, first + held - 1))
+        filled = chosen.groupBy("segment").applyInArrow(fill, "segment long, bits binary")
         size = SEGMENT_BITS // 8
-        whole = np.zeros(SEGMENTS * size, np.uint8)
+        whole = np.zeros(held * size, np.uint8)
         for row in filled.collect():
-            whole[row["segment"] * size : (row["segment"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-        return cls(whole)
+            at = (row["segment"] - first) * size
+            whole[at : at + size] = np.frombuffer(row["bits"], np.uint8)
+        return cls(whole, first, segments)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        """The level of each n-gram; 0 for one that was not entered."""
-        found, left, step = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
+        """The level of each n-gram; 0 for one that was not entered or belongs to another part."""
+        segment = (grams >> np.uint64(65 - self.segments.bit_length())).astype(np.int64) - self.first
+        start = segment.astype(np.uint64) * np.uint64(SEGMENT_BITS)
+        left = np.flatnonzero((segment >= 0) & (segment < len(self.bits) * 8 // SEGMENT_BITS))
+        found, step = np.zeros(len(grams), np.uint8), 1
         while len(left):
             there = np.ones(len(left), bool)
             for at in _positions(grams[left], step):
+                at += start[left]
                 there &= (self.bits[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8)) & 128 > 0
             left = left[there]
             found[left] = step
             step += 1
         return found
 
+    def read(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Per token its level and that of its pair with the one before it."""
+        found = []
+        for grams in (tokens, _pairs(tokens, counts)):
+            distinct, where = np.unique(grams, return_inverse=True)
+            found.append(self.levels(distinct)[where])
+        return np.column_stack(found)
+
 
 @dataclass
 class LanguageModel:
     """What the workers need to score texts."""
 
-    filter: CountFilter
     common: Lookup
     tokens: int  # training tokens
     words: int  # distinct training words
     single_mass: float  # the summed counts of the filter's words, as their levels give them
-    unseen: float  # probability of meeting a word that is not in the filter
+    unseen: float  # probability of meeting a new word
 
-    def score(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def score(self, tokens: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """log10 probability of each token after the one before it."""
-        distinct, where = np.unique(tokens, return_inverse=True)
-        levels = self.filter.levels(distinct)
-        alone = np.where(levels > 0, (1 - self.unseen) * middle(levels) / self.single_mass, self.unseen)[where]
-        common = self.common(distinct)
-        common = np.where(common >= PAIR_SHARE * self.tokens, common, 0)[where]
-        before = np.empty_like(common)
-        before[1:] = common[:-1]
+        single, pair = levels.T.astype(np.int64)
+        alone = np.where(single > 0, (1 - self.unseen) * middle(single) / self.single_mass, self.unseen)
+        # A pair's level stands for its smallest count here and a rarer word's for its largest,
+        # so that no word's followers add up to more than one.
+        times = self.common(tokens)
+        times = np.where(times > 0, times, 2.0**single - 1)
+        before = np.empty_like(times)
+        before[1:] = times[:-1]
         before[np.cumsum(counts) - counts] = self.common(np.array([_END]))[0]
-        both = np.flatnonzero((common > 0) & (before > 0))
-        together = np.zeros(len(tokens))
-        pairs, which = np.unique(_pairs(tokens, counts)[both], return_inverse=True)
-        # A level stands for its smallest count here, so that no word's followers add up to more than one.
-        levels = self.filter.levels(pairs)
-        together[both] = np.where(levels > 0, 2.0 ** (levels - 1), 0)[which] / before[both]
+        together = np.where(pair > 0, 2.0 ** (pair - 1), 0) / np.maximum(before, 1)
         weight = np.where(before > 0, PAIR_WEIGHT, 0)
         return np.log10(weight * np.minimum(together, 1) + (1 - weight) * alone)
 
@@ -184,33 +193,45 @@ def middle(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 1, 2.0 ** (levels - 0.5), 1.0)
 
 
-def train(texts: DataFrame, words: DataFrame) -> LanguageModel:
-    """Build the model from training texts and their stored word counts (gram, n)."""
+def train(texts: DataFrame, words: DataFrame) -> tuple[LanguageModel, DataFrame, int]:
+    """The model of training texts and their stored word counts (gram, n), its n-grams, and their filter's segments."""
     tokens, distinct, once = words.agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1)).first()
     tokens = tokens or 0
     common = Lookup(words.where(F.col("n") >= COMMON_SHARE * tokens))
-    frequent = np.sort(common.words[common.counts[:-1] >= PAIR_SHARE * tokens])
-
-    def frequent_pairs(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        is_frequent = pd.Index(frequent).get_indexer(found) >= 0
-        after = np.empty_like(is_frequent)
-        after[1:] = is_frequent[:-1]
-        after[np.cumsum(counts) - counts] = True
-        return _pairs(found, counts)[is_frequent & after]
-
-    pairs = stored(_counted(texts, frequent_pairs), "word-pairs")
-    grams = words.select("gram", level("n").alias("level"), F.lit(True).alias("single")).unionByName(
-        pairs.select("gram", level("n").alias("level"), F.lit(False).alias("single"))
-    )
+    pairs = _counted(texts, _pairs).select("gram", level("n").alias("level"), F.lit(False).alias("single"))
+    grams = stored(words.select("gram", level("n").alias("level"), F.lit(True).alias("single")).unionByName(pairs), "n-grams")
     sizes = {(r["level"], r["single"]): r["count"] for r in grams.groupBy("level", "single").count().collect()}
-    room, least = SEGMENTS * SEGMENT_BITS * math.log(2) / HASHES, 1
-    while sum(q * n for (q, _), n in sizes.items() if q >= least) > room:
-        least += 1
-    mass = sum(float(middle(np.array(q))) * n for (q, single), n in sizes.items() if single and q >= least)
-    left_out = sum(float(middle(np.array(q))) * n for (q, single), n in sizes.items() if single and q < least)
-    unseen = min(0.5, max(once + left_out, 1) / max(tokens, 1))
-    held = CountFilter.build(grams.where(F.col("level") >= least))
-    return LanguageModel(held, common, tokens, distinct, max(mass, 1.0), unseen)
+    segments = LEAST_SEGMENTS
+    while sum(q * n for (q, _), n in sizes.items()) > segments * SEGMENT_BITS * np.log(2) / HASHES:
+        segments *= 2
+    mass = sum(float(middle(np.array(q))) * n for (q, single), n in sizes.items() if single)
+    unseen = min(0.5, max(once, 1) / max(tokens, 1))
+    return LanguageModel(common, tokens, distinct, max(mass, 1.0), unseen), grams.select("gram", "level"), segments
+
+
+def _levels(batch: pa.RecordBatch, held: CountFilter) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of tokens with their levels, as far as this part of the filter and those before it tell."""
+    for first, tokens, counts in _tokens(batch["text"]):
+        found = held.read(tokens, counts)
+        if held.first:
+            known = b"".join(batch["levels"].slice(first, len(counts)).to_pylist())
+            found = np.maximum(found, np.frombuffer(known, np.uint8).reshape(-1, 2))
+        yield first, tokens, counts, found
+
+
+def _with_levels(texts: DataFrame, shared) -> DataFrame:
+    """``texts`` with the ``levels`` that one more part of the filter tells."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            levels = []
+            for _, _, counts, found in _levels(batch, shared.value):
+                ends = np.cumsum(counts)
+                levels += [found[end - n : end].tobytes() for end, n in zip(ends.tolist(), counts.tolist(), strict=True)]
+            columns = [pa.array(levels, pa.binary()) if name == "levels" else batch[name] for name in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return stored(texts.mapInArrow(add, texts.schema), "token-levels")
 
 
 _PARTS = pa.schema(
@@ -231,7 +252,7 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     spark = docs.sparkSession
     learnt = docs.where(fold("doc_id", folds) != 0).select("text")
     words = stored(_counted(learnt, lambda tokens, counts: tokens), "word-counts")
-    model = train(learnt, words)
+    model, grams, segments = train(learnt, words)
     total = model.tokens + 0.1 * (model.words + 1)
     shared = spark.sparkContext.broadcast(model)
 
@@ -240,13 +261,13 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         known = shared.value
         for batch in batches:
             rows = batch["row_id"].to_numpy()
-            for first, tokens, counts in _tokens(batch["text"]):
+            for first, tokens, counts, levels in _levels(batch, last.value):
                 n = len(counts)
                 owner = np.repeat(np.arange(n), counts)
                 times = known.common(tokens)
                 found = times > 0
                 base = np.bincount(owner[found], np.log10((times[found] + 0.1) / total), n)
-                likely = np.bincount(owner, known.score(tokens, counts), n)
+                likely = np.bincount(owner, known.score(tokens, counts, levels), n)
                 own, ids, held_out = (batch[c].slice(first, n) for c in ("row_id", "doc_id", "held_out"))
                 sums = [own, ids, held_out, counts, np.bincount(owner[found], minlength=n), base, likely]
                 yield pa.record_batch([*sums, pa.nulls(n, pa.int64())], schema=_PARTS)
@@ -259,7 +280,13 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         (fold("doc_id", folds) == 0).alias("held_out"),
         "text",
+        F.lit(None).cast("binary").alias("levels"),
     )
+    for part in range(0, segments, SEGMENTS):
+        last = spark.sparkContext.broadcast(CountFilter.build(grams, part, segments))
+        if part + SEGMENTS < segments:
+            chosen = _with_levels(chosen, last)
+            last.unpersist()
     schema = "row_id long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, gram long"
     parts = stored(chosen.mapInArrow(score, schema), "token-scores")
     rare = (
