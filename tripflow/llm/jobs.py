@@ -7,12 +7,15 @@ Each takes a session and the folder that holds ``documents.parquet``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.llm import (
+    alignment,
     decontamination,
     language,
     line_dedup,
     lm,
+    mixing,
     neighbours,
     ngram_join,
     packing,
@@ -76,3 +79,15 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability under language models of the corpus."""
     return lm.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes."""
+    plan = mixing.mixing_plan(_table(spark, tables_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken)
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.alignment_statistics(_table(spark, tables_dir, "documents"))

@@ -82,3 +82,29 @@ def pairs_across(nodes: DataFrame, key: str, parts: DataFrame, fits: Column) ->
     met = (F.col(f"a_{key}") == F.col(f"b_{key}")) & (F.col("other") == F.col("b_component"))
     found = pairs.join(members_b, met & (F.col("a_room") + F.col("b_room") >= 0) & fits)
     return found.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
+def number_in_order(rows: DataFrame, keys: list[str], order: list[str], number: str, name: str) -> DataFrame:
+    """``rows`` stored with ``number``: their gapless place from 0 in ``order`` (nulls first) within ``keys``.
+
+    Rows are dealt out by ranges of keys and order, so a group of any size lies in
+    consecutive ranges.  The ranges' counts, summed in order, give each its first number.
+    """
+    span = [F.col(c).asc_nulls_first() for c in [*keys, *order]]
+    dealt = stored(rows.repartitionByRange(*span).withColumn("_range", F.spark_partition_id()), name)
+    group = [*keys, "_range"]
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = dealt.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    firsts = firsts.select(
+        *[F.col(c).alias(f"_{c}") for c in group], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")
+    )
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    inside = F.row_number().over(Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    return (
+        dealt.withColumn("_inside", inside - 1)
+        .join(sent_if_small(firsts), same)
+        .withColumn(number, F.col("_first") + F.col("_inside"))
+        .select(*rows.columns, number)
+    )
