@@ -24,6 +24,9 @@ FAN = 3
 HEIGHTS = 7  # levels built within one block
 BLOCK = FAN**HEIGHTS
 
+# The most block tops sent to every task with their steps, which take up to 2 kB each.
+SENT_TOPS = 10_000
+
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -98,7 +101,7 @@ def climb(nodes: DataFrame, name: str) -> DataFrame:
     above = climb(stored(tops, name), name).select(
         "tree", F.col("place").alias("block"), F.col("steps").alias("above"), "root"
     )
-    joined = climbed.join(sent_if_small(above), ["tree", "block"])
+    joined = climbed.join(sent_if_small(above, SENT_TOPS), ["tree", "block"])
     return joined.withColumn("steps", F.concat("steps", "above")).drop("block", "top", "above")
 
 
@@ -126,7 +129,8 @@ def dataset_manifest(
         F.col(group).cast("string").alias("source"), F.col(key).alias("key"), leaf.alias("node"),
         (leaf_digest(*copy) if received else F.lit(None).cast("string")).alias("copy"),
     )
-    placed = number_in_order(hashed, ["source"], ["key", "node"], "place", "leaves")
+    # Stored first, as dealing out by ranges reads its rows twice.
+    placed = number_in_order(stored(hashed, "hashed-rows"), ["source"], ["key", "node"], "place", "leaves")
     sizes = stored(placed.groupBy("source").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
     trees = stored(number_in_order(sizes, [], ["source"], "tree", "groups"), "trees")
     tree_of = sent_if_small(trees.withColumnRenamed("source", "_source"))
@@ -140,7 +144,7 @@ def dataset_manifest(
     above = climb(stored(subroots, "subroots"), "subroot-tops").select(
         F.col("place").alias("tree"), F.col("steps").alias("above"), F.col("root").alias("whole")
     )
-    rows = grown.join(sent_if_small(above), "tree").select(
+    rows = grown.join(sent_if_small(above, SENT_TOPS), "tree").select(
         F.col("key").alias(key),
         F.col("node").alias("leaf"),
         F.concat("steps", "above").alias("steps"),
