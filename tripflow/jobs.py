@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import columns
 from tripflow.functions.columns import utc_date
-from tripflow.operators import audits, graph, models, reports, rollup, sketches
+from tripflow.operators import audits, fleet, graph, models, reports, rollup, sketches, stations
 from tripflow.session import checkpoint_root, configure
 from tripflow.sources.tables import read_table
 
@@ -26,6 +26,10 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trips")
 
 
+YEAR_FIRST = _dt.date(2024, 1, 1)
+YEAR_LAST = _dt.date(2024, 12, 31)
+
+
 # Reports -------------------------------------------------------------------
 
 
@@ -287,3 +291,31 @@ def late_row_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per start day: late rows and how many hours after the trip they arrived."""
     configure(spark)
     return audits.late_row_latency(read_table(spark, tables_dir, "late_trips"))
+
+
+def trip_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration by month, plan and bike type, with all subtotals."""
+    return reports.trip_subtotals(_trips(spark, tables_dir))
+
+
+# Stations and fleet over time ------------------------------------------------------
+
+
+def station_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name each station id carried in which period."""
+    return stations.station_name_history(_trips(spark, tables_dir))
+
+
+def fleet_position_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes per station at the end of every day of 2024."""
+    return fleet.fleet_position_per_day(_trips(spark, tables_dir), YEAR_FIRST, YEAR_LAST)
+
+
+def peak_rides_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most rides under way at once on every day of 2024, and when that was reached."""
+    return fleet.peak_rides_under_way(_trips(spark, tables_dir), YEAR_FIRST, YEAR_LAST)
+
+
+def busiest_60_minutes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 60 minutes of each day in which most trips start."""
+    return fleet.busiest_60_minutes_per_day(_trips(spark, tables_dir))

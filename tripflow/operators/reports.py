@@ -292,3 +292,32 @@ def weekday_hour_profile(trips: DataFrame) -> DataFrame:
         .agg(F.sum("count_trip_number").alias("total_trips"), F.count("extract_date").alias("days"))
         .withColumn("avg_trips", (F.col("total_trips") / F.col("days")).cast("double"))
     )
+
+
+def trip_subtotals(trips: DataFrame) -> DataFrame:
+    """Trips and mean duration for every choice among month, rider plan and bike type.
+
+    ``by_month``, ``by_plan`` and ``by_bike_type`` tell what a row is split by, and so a
+    subtotal from a group of NULLs.  The trips are read and summed once; the subtotals are
+    added up from those sums.
+    """
+    dimensions = {"by_month": "month", "by_plan": "subscriber_type", "by_bike_type": "bike_type"}
+    finest = trips.groupBy(F.trunc(utc_date("start_time"), "month").alias("month"), "subscriber_type", "bike_type").agg(
+        trips_counted().alias("trips"),
+        F.sum("duration_minutes").alias("minutes"),
+        F.count("duration_minutes").alias("timed"),
+    )
+    levels = finest.cube(*dimensions.values()).agg(
+        *[(F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()],
+        F.sum("trips").alias("trip_count"),
+        F.try_divide(F.sum("minutes"), F.sum("timed")).cast("double").alias("avg_duration_minutes"),
+    )
+    return levels.select(
+        *dimensions,
+        F.year("month").cast("long").alias("extract_year"),
+        F.month("month").cast("long").alias("extract_month"),
+        "subscriber_type",
+        "bike_type",
+        "trip_count",
+        "avg_duration_minutes",
+    )

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import target_day, utc_hour
-from tripflow.operators import reports, rollup
-from tripflow.plans import loads
+from tripflow.operators import reports, rollup, sketches, stations
+from tripflow.plans import corrections, loads, stored_reports
 from tripflow.plans.ledger import ledger_rows, missing_days as find_missing_days
 from tripflow.schema import PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripflow.session import configure, new_table_name, new_workspace
@@ -43,6 +43,9 @@ REWRITE_DAY = _dt.date(2024, 7, 2)
 REWRITE_HOUR = 7
 SCAN_PREDICATE = "duration_minutes > 120 AND bike_type = 'electric'"
 
+WANTED_TRIPS = [str(n + i) for n, many in ((20_000_000_000, 100), (20_090_000_000, 10)) for i in range(many)]
+ACTIVE_DAYS = 30
+
 COUNT_SCHEMA = "date STRING, hour STRING, row_count BIGINT"
 
 
@@ -62,6 +65,13 @@ def _table_counts(spark: SparkSession, ws: loads.Workspace) -> DataFrame:
     return lake.partition_counts(spark.table(ws.table))
 
 
+def _table_totals(spark: SparkSession, ws: loads.Workspace) -> DataFrame:
+    """Rows and ride minutes per partition, read through the published table name."""
+    return spark.table(ws.table).groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("duration_minutes").alias("total_minutes")
+    )
+
+
 def _build_lake(spark: SparkSession, trips: DataFrame, ws: loads.Workspace, publish: bool = True) -> None:
     """Write every timed trip into the lake as the daily loads would, and publish it."""
     lake.write_hourly(trips, ws.lake)
@@ -121,6 +131,70 @@ def reload_days_with_late_rows(spark: SparkSession, tables_dir: str) -> DataFram
     return affected
 
 
+def upsert_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge late and re-sent trips into the lake by trip id; rows and minutes per hour afterwards."""
+    ws = _setup(spark, "upsert-late")
+    _build_lake(spark, _trips(spark, tables_dir), ws)
+    corrections.upsert_trips(spark, ws, read_table(spark, tables_dir, "late_trips"), "late-trips")
+    return _table_totals(spark, ws)
+
+
+def refresh_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the nine reports, append the late rows to the lake, refresh the reports and list them."""
+    ws = _setup(spark, "reports")
+    _build_lake(spark, _trips(spark, tables_dir), ws)
+    stored_reports.refresh_reports(spark, ws)
+    late = read_table(spark, tables_dir, "late_trips").select(*TRIP_COLUMNS)
+    sizes = lake.hour_sizes(late)
+    lake.write_hourly(late, ws.lake, mode="append", sizes=sizes)
+    catalog.publish(spark, ws.table, ws.lake, sorted(sizes), ws.database_location)
+    stored_reports.refresh_reports(spark, ws)
+    return stored_reports.all_reports(spark, ws)
+
+
+def find_trips_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Look up 110 trips by id in a published lake that is written to be searched."""
+    ws = _setup(spark, "find-trips")
+    lake.write_hourly(_trips(spark, tables_dir), ws.lake, find_by="trip_id")
+    catalog.publish(spark, ws.table, ws.lake, database_location=ws.database_location)
+    return lake.rows_with(spark.table(ws.table), "trip_id", WANTED_TRIPS).select(*PARTITION_COLUMNS, *TRIP_COLUMNS)
+
+
+def active_bikes_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different bikes ridden in the 30 days up to each day of 2024, from stored daily sketches."""
+    ws = _setup(spark, "active-bikes")
+    for name in ("trips", "late_trips"):
+        sketches.add_to_daily_bikes(spark, f"{ws.root}/daily_bikes", read_table(spark, tables_dir, name))
+    return sketches.active_bikes(spark, f"{ws.root}/daily_bikes", YEAR_FIRST, YEAR_LAST, ACTIVE_DAYS)
+
+
+def unify_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a second lake with each station's name of the day, and count names in both."""
+    ws = _setup(spark, "unify-names")
+    trips = _trips(spark, tables_dir)
+    _build_lake(spark, trips, ws)
+    unified = loads.Workspace(f"{ws.root}/unified", ws.database, "trips_with_names_of_the_day")
+    history = stations.station_name_history(trips)
+    lake.write_hourly(
+        stations.with_names_of_the_day(trips, history), unified.lake, sizes=lake.hour_sizes(trips)
+    )
+    catalog.publish(spark, unified.table, unified.lake, database_location=ws.database_location)
+    before, after = (
+        stations.name_usage(spark.table(w.table)).select(
+            F.col("station_name").alias(f"name_{when}"),
+            F.col("departures").alias(f"departures_{when}"),
+            F.col("arrivals").alias(f"arrivals_{when}"),
+        )
+        for w, when in ((ws, "before"), (unified, "after"))
+    )
+    joined = before.join(after, F.col("name_before").eqNullSafe(F.col("name_after")), "full")
+    counts = [f"{way}_{when}" for way in ("departures", "arrivals") for when in ("before", "after")]
+    return joined.select(
+        F.coalesce("name_before", "name_after").alias("station_name"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+    )
+
+
 def quarantine_untimed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that cannot be placed in a date/hour folder, set aside before the lake write."""
     ws = _setup(spark, "quarantine")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,11 +102,13 @@ def load_days(
     days: Sequence[_dt.date | str],
     extra_rows: DataFrame | None = None,
     publish_table: bool = True,
+    before_write: Callable[[LoadResult], None] | None = None,
 ) -> LoadResult:
     """Load the trips of ``days`` (UTC, half-open) into the lake in one job.
 
     ``extra_rows`` (ten trip columns) are added to the same days' folders,
     which is how late-arriving rows are merged into a reload.
+    ``before_write`` is told which hours are about to be replaced.
     """
     day_list = sorted({as_date(d) for d in days})
     load_id = uuid.uuid4().hex
@@ -121,6 +123,8 @@ def load_days(
         .collect()
     )
     result = LoadResult(load_id, day_list, {(r["date"], r["hour"]): r["n"] for r in hour_rows})
+    if before_write is not None:
+        before_write(result)
     if result.rows > 0:
         write_hourly(batch, ws.lake, sizes=result.hour_counts)
     if publish_table:

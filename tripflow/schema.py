@@ -51,6 +51,8 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("day", T.DateType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("load_id", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("undone", T.BooleanType()),
     ]
 )
 

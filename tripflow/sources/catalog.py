@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
-from tripflow.schema import LAKE_SCHEMA, trip_ddl
+from tripflow.schema import LAKE_SCHEMA, TRIP_SCHEMA, trip_ddl
 from tripflow.sources.lake import has_data_files
 
 # Partitions per ALTER TABLE ... ADD statement.
@@ -71,6 +71,18 @@ def add_partitions(spark: SparkSession, table: str, partitions: Iterable[Sequenc
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs[i : i + _ADD_BATCH]))
 
 
+def empty_partitions(spark: SparkSession, table: str, partitions: Iterable[Sequence[str]]) -> None:
+    """Leave each (date, hour) without rows, folder or catalog entry.
+
+    An hour is overwritten with no rows, which is how Spark itself gives up its files.
+    """
+    none = spark.createDataFrame([], TRIP_SCHEMA)
+    for date, hour in partitions:
+        spec = f"PARTITION (`date`={_quote(date)}, `hour`={_quote(hour)})"
+        spark.sql(f"INSERT OVERWRITE {table} {spec} SELECT * FROM {{none}}", none=none)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+
+
 def publish(
     spark: SparkSession,
     table: str,

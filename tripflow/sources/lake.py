@@ -19,6 +19,9 @@ Reading
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +56,11 @@ def hour_sizes(df: DataFrame) -> dict[tuple[str, str], int]:
 
 
 def write_hourly(
-    df: DataFrame, lake: str, mode: str = "overwrite", sizes: dict[tuple[str, str], int] | None = None
+    df: DataFrame,
+    lake: str,
+    mode: str = "overwrite",
+    sizes: dict[tuple[str, str], int] | None = None,
+    find_by: str | None = None,
 ) -> None:
     """Write trips into the hourly lake.
 
@@ -66,11 +73,14 @@ def write_hourly(
     writes about ``MAX_ROWS_PER_FILE`` rows.  A hot hour is thus written by
     several tasks in parallel, and thousands of quiet hours are not funnelled
     into the single task that size-based coalescing would leave.
+
+    ``find_by`` names a column that single rows are looked up by: files are sorted
+    by it and carry a Bloom filter of its values (see :func:`rows_with`).
     """
     if sizes is None:
         sizes = hour_sizes(df)
     buckets = {key: max(1, -(-n // MAX_ROWS_PER_FILE)) for key, n in sizes.items()}
-    write_in_buckets(df, lake, buckets, sum(sizes.values()), mode, MAX_ROWS_PER_FILE)
+    write_in_buckets(df, lake, buckets, sum(sizes.values()), mode, MAX_ROWS_PER_FILE, find_by)
 
 
 def write_in_buckets(
@@ -80,6 +90,7 @@ def write_in_buckets(
     total_rows: int,
     mode: str = "overwrite",
     max_rows_per_file: int | None = None,
+    find_by: str | None = None,
 ) -> None:
     """Write trips with each (date, hour) folder split into the given number of hash buckets.
 
@@ -105,7 +116,13 @@ def write_in_buckets(
         .repartition(tasks, *PARTITION_COLUMNS, "bucket")
         .select(*TRIP_COLUMNS, *PARTITION_COLUMNS)
     )
+    if find_by:
+        keyed = keyed.sortWithinPartitions(*PARTITION_COLUMNS, find_by)
     writer = keyed.write.mode(mode)
+    if find_by:
+        most = max(-(-total_rows // tasks), 1)
+        writer = writer.option(f"parquet.bloom.filter.enabled#{find_by}", "true")
+        writer = writer.option(f"parquet.bloom.filter.expected.ndv#{find_by}", str(min(most, MAX_ROWS_PER_FILE)))
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     if mode == "overwrite":
@@ -149,6 +166,21 @@ def read_lake(
     return df
 
 
+def rows_with(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+    """The rows whose ``column`` equals one of ``values``; NULL equals none.
+
+    Each value is compared by itself, as Spark hands a long IN list to the Parquet reader
+    as a range only, and Bloom filters answer nothing but equality.  With them, row groups
+    that hold none of the values are not read.
+    """
+    tests = [F.col(column) == F.lit(v) for v in sorted(set(values))]
+    if not tests:
+        return rows.where(F.lit(False))
+    while len(tests) > 1:  # joined in pairs, so that a long list makes no deep expression
+        tests = [reduce(or_, tests[i : i + 2]) for i in range(0, len(tests), 2)]
+    return rows.where(tests[0])
+
+
 def partition_counts(lake_rows: DataFrame) -> DataFrame:
     """(date, hour, row_count) per non-empty folder."""
     return lake_rows.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
