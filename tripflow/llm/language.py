@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.tables import unwrapped, wrapped
 from tripflow.llm.words import Block, text_blocks
 
 UNKNOWN = "und"
@@ -154,6 +155,8 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
         for lang, buckets, times in sorted(rows, key=lambda r: (r[0], r[1].tobytes(), r[2].tobytes()))
         if len(buckets)
     ]
+    if not found:  # labelled texts, but none with a subword
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0)
     return fit(found, languages)
 
 
@@ -204,7 +207,13 @@ def predict_languages(docs: DataFrame, folds: int = 5, per_language: int = SAMPL
 
 
 def in_known_language(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` without those whose language cannot be told, learning from their own ``lang``."""
-    judged = identify(docs, train(docs.select("doc_id", "text", "lang")))
+    """``docs`` without those whose language cannot be told, learning from their own ``lang``.
+
+    Where no labelled text teaches a language, all documents stay.  All columns keep their
+    values, whatever their names.
+    """
+    model = train(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs
     known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)
-    return judged.where(known).select(*docs.columns)
+    return unwrapped(identify(wrapped(docs), model).where(known), docs.columns)

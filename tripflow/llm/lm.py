@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.language import fold
-from tripflow.llm.tables import stored
+from tripflow.llm.tables import discard, stored
 from tripflow.llm.words import mix, text_blocks, word_hashes
 
 # A task holds so many segments of the filter, of so many bits each, 32 MB in all.
@@ -170,19 +170,21 @@ class LanguageModel:
     tokens: int  # training tokens
     words: int  # distinct training words
     single_mass: float  # the summed counts of the filter's words, as their levels give them
-    unseen: float  # probability of meeting a new word
+    unseen: float  # probability of meeting one of the words that training texts lack
+    unseen_words: float  # how many such words there are, as estimated
+    texts: int  # training texts, each of which an end token closes
 
     def score(self, tokens: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """log10 probability of each token after the one before it."""
         single, pair = levels.T.astype(np.int64)
-        alone = np.where(single > 0, (1 - self.unseen) * middle(single) / self.single_mass, self.unseen)
-        # A pair's level stands for its smallest count here and a rarer word's for its largest,
-        # so that no word's followers add up to more than one.
-        times = self.common(tokens)
-        times = np.where(times > 0, times, 2.0**single - 1)
+        new = self.unseen / self.unseen_words
+        alone = np.where(single > 0, (1 - self.unseen) * middle(single) / self.single_mass, new)
+        # A pair's level stands for its smallest count here and the first word's for its
+        # largest, so that no word's followers add up to more than one.
+        times = 2.0**single - 1
         before = np.empty_like(times)
         before[1:] = times[:-1]
-        before[np.cumsum(counts) - counts] = self.common(np.array([_END]))[0]
+        before[np.cumsum(counts) - counts] = self.texts
         together = np.where(pair > 0, 2.0 ** (pair - 1), 0) / np.maximum(before, 1)
         weight = np.where(before > 0, PAIR_WEIGHT, 0)
         return np.log10(weight * np.minimum(together, 1) + (1 - weight) * alone)
@@ -195,7 +197,9 @@ def middle(levels: np.ndarray) -> np.ndarray:
 
 def train(texts: DataFrame, words: DataFrame) -> tuple[LanguageModel, DataFrame, int]:
     """The model of training texts and their stored word counts (gram, n), its n-grams, and their filter's segments."""
-    tokens, distinct, once = words.agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1)).first()
+    often = [F.count_if(F.col("n") == times) for times in (1, 2)]
+    ends = F.max(F.when(F.col("gram") == int(_END.astype(np.int64)), F.col("n")))
+    tokens, distinct, once, twice, ends = words.agg(F.sum("n"), F.count("n"), *often, ends).first()
     tokens = tokens or 0
     common = Lookup(words.where(F.col("n") >= COMMON_SHARE * tokens))
     pairs = _counted(texts, _pairs).select("gram", level("n").alias("level"), F.lit(False).alias("single"))
@@ -206,7 +210,10 @@ def train(texts: DataFrame, words: DataFrame) -> tuple[LanguageModel, DataFrame,
         segments *= 2
     mass = sum(float(middle(np.array(q))) * n for (q, single), n in sizes.items() if single)
     unseen = min(0.5, max(once, 1) / max(tokens, 1))
-    return LanguageModel(common, tokens, distinct, max(mass, 1.0), unseen), grams.select("gram", "level"), segments
+    # Chao's estimate of the words not met yet, from those met once and twice.
+    unseen_words = max(1.0, once * max(once - 1, 1) / (2 * (twice + 1)))
+    model = LanguageModel(common, tokens, distinct, max(mass, 1.0), unseen, unseen_words, ends or 1)
+    return model, grams, segments
 
 
 def _levels(batch: pa.RecordBatch, held: CountFilter) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -287,6 +294,7 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         if part + SEGMENTS < segments:
             chosen = _with_levels(chosen, last)
             last.unpersist()
+    discard(grams)
     schema = "row_id long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, gram long"
     parts = stored(chosen.mapInArrow(score, schema), "token-scores")
     rare = (

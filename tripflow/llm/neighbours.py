@@ -190,16 +190,17 @@ def nearest_neighbours(
     """The ``k`` nearest found of each row whose vec_id is divisible by ``every``.
 
     One row per neighbour: query_id, rank from 1, vec_id, score.  Vectors that
-    are null, zero, shorter than others, or hold null or non-finite components
-    take no part.  Rows
-    with the query's own id are not its neighbours, and repeated rows count
+    are null, zero, of another length than most, or hold null or non-finite
+    components take no part.  Rows with the query's own id are not its neighbours, and repeated rows count
     once.  How many buckets a query visits follows from the true neighbours of
     some queries.  Queries for which the buckets offer fewer than ``k`` are
     compared with all vectors.
     """
     vectors = stored(usable_vectors(rows), "vectors")
-    facts = vectors.agg(F.count(F.lit(1)), F.max(_square("v")), F.max(F.size("v"))).first()
-    vectors = vectors.where(F.size("v") == (facts[2] or 0))
+    usual = F.mode(F.size("v"), True)
+    components = vectors.agg(usual).first()[0] or 0
+    vectors = vectors.where(F.size("v") == components)
+    facts = (*vectors.agg(F.count(F.lit(1)), F.max(_square("v"))).first(), components)
     queries = vectors.where(F.col("vec_id") % every == 0)
 
     def compared_with_all(asked: DataFrame) -> DataFrame:

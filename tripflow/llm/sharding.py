@@ -121,6 +121,22 @@ def fewest_bytes_per_shard(sizes: Sequence[int], shards: int) -> list[int]:
     return best_fit_decreasing(sizes, low)
 
 
+def balanced_shards(sizes: Sequence[int], shards: int) -> list[int]:
+    """Bins of near-equal load: a size above an equal share of what is left gets a bin of its own."""
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    left, alone = sum(sizes), 0
+    while alone < min(len(order), shards - 1) and sizes[order[alone]] * (shards - alone) > left:
+        left -= sizes[order[alone]]
+        alone += 1
+    bins = [0] * len(sizes)
+    for place, i in enumerate(order[:alone]):
+        bins[i] = place
+    rest = order[alone:]
+    for i, place in zip(rest, fewest_bytes_per_shard([sizes[i] for i in rest], shards - alone), strict=True):
+        bins[i] = alone + place
+    return bins
+
+
 def assign_shards(spark: SparkSession, groups: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
     """Place ``groups`` (group_id long, bytes long).
 
@@ -138,7 +154,7 @@ def assign_shards(spark: SparkSession, groups: DataFrame, shards: int) -> tuple[
         .collect()
     )
     units = sorted([(r["bytes"], 0, r["group_id"]) for r in large] + [(r["bytes"], 1, r["parcel"]) for r in parcels])
-    placed = list(zip(units, fewest_bytes_per_shard([u[0] for u in units], shards), strict=True))
+    placed = list(zip(units, balanced_shards([u[0] for u in units], shards), strict=True))
     return (
         spark.createDataFrame([(u[2], b) for u, b in placed if u[1] == 0], "group_id long, shard int"),
         spark.createDataFrame([(u[2], b) for u, b in placed if u[1] == 1], "parcel long, shard int"),
@@ -151,7 +167,7 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     ``size`` is the text's UTF-8 bytes plus one; a null text has no bytes and
     counts as an equal of the empty one.  Repeated rows are separate documents
     of one group.  ``slot`` numbers a shard's documents from 0 without gaps.  A
-    group larger than an equal share makes its shard larger than the others.
+    group larger than an equal share has a shard to itself, and the others share the rest equally.
     """
     text = F.coalesce("text", F.lit(""))
     rows = stored(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ LEAST_SLICES = 64
 # The most rows of a narrow table that are sent to every task; at 100 bytes each, 50 MB.
 BROADCAST_ROWS = 500_000
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
@@ -23,7 +27,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_workspace(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def wrapped(docs: DataFrame) -> DataFrame:
+    """``docs`` as (doc_id, text, rest), so that columns added to it clash with none of its own."""
+    rest = F.struct(F.lit(None).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", rest.alias("rest"))
+
+
+def unwrapped(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The original ``columns`` of a wrapped table."""
+    return docs.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in columns])
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stored` wrote in this run and that nothing will read again."""
+    for table in tables:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def number_within(rows: DataFrame, keys: list[str], row_id: str, name: str) -> DataFrame:
@@ -57,7 +82,7 @@ def sent_if_small(narrow: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def pairs_across(nodes: DataFrame, key: str, parts: DataFrame, fits: Column) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of nodes that meet in a ``key`` but lie in different components.
+    """Distinct stored pairs (a, b), a < b, of nodes that meet in a ``key`` but lie in different components.
 
     ``nodes`` has (key, node, room) and columns that ``fits`` reads as a_... and b_...;
     ``parts`` has (node, component), and a node without a component is its own.  Two
@@ -81,7 +106,10 @@ def pairs_across(nodes: DataFrame, key: str, parts: DataFrame, fits: Column) ->
     pairs = pairs.where(F.col("a_room") + F.col("b_most") >= 0).withColumnRenamed("b_component", "other")
     met = (F.col(f"a_{key}") == F.col(f"b_{key}")) & (F.col("other") == F.col("b_component"))
     found = pairs.join(members_b, met & (F.col("a_room") + F.col("b_room") >= 0) & fits)
-    return found.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+    found = found.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+    result = stored(found, "pairs-across")
+    discard(mixed)
+    return result
 
 
 def number_in_order(rows: DataFrame, keys: list[str], order: list[str], number: str, name: str) -> DataFrame:
