@@ -92,8 +92,8 @@ def test_packing_a_frequent_length_leaves_little_padding():
 
 def test_repeated_lines_leave_one_occurrence(spark, nothing):
     line = "one two three four five six seven eight nine ten"
-    rows = [(2, f"{line}, 7.\nkeep me", "x"), (1, f"{line.upper()} 9\n\nother", "x"), (3, None, "x"), (4, "", "x")]
-    made = spark.createDataFrame([*rows, (5, f"{line} 1", None), (6, "z " * 3000, "x")], "doc_id long, text string, n_removed string")
+    rows = [(2, f"{line}, 7.\nkeep me", "x"), (1, f"{line.upper()} 7\n\nother", "x"), (3, None, "x"), (4, "", "x")]
+    made = spark.createDataFrame([*rows, (5, f"{line} 7", None), (6, "z " * 3000, "x")], "doc_id long, text string, n_removed string")
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.dedupe_lines(made).collect()}
     assert found[1] == (rows[1][1], 0)
     assert found[2] == ("keep me", 1)

@@ -155,10 +155,9 @@ class CountFilter:
 
     def read(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Per token its level and that of its pair with the one before it."""
-        found = []
-        for grams in (tokens, _pairs(tokens, counts)):
-            distinct, where = np.unique(grams, return_inverse=True)
-            found.append(self.levels(distinct)[where])
+        words, where = np.unique(tokens, return_inverse=True)
+        # Few pairs come twice in a block, so each is looked up as it comes.
+        found = [self.levels(words)[where], self.levels(_pairs(tokens, counts))]
         return np.column_stack(found)
 
 
