@@ -90,6 +90,40 @@ def test_packing_a_frequent_length_leaves_little_padding():
     assert 2048 * sum(p.count for p in patterns) <= 1.01 * sum(n * k for n, k in mixed.items())
 
 
+@pytest.mark.parametrize("length", [*range(1, 2049, 89), 1024, 1025, 1100, 1366, 2047, 2048])
+def test_packing_any_single_length_leaves_little_padding(length):
+    histogram = {length: 100_000}
+    patterns, cut = packing.patterns_with_cuts(histogram)
+    assert sum(p.count * sum(p.lengths) for p in patterns) == 100_000 * length
+    assert sum(map(packing.padding, patterns)) <= 0.02 * 100_000 * length
+    whole = packing.Cuts.of(histogram, cut, packing.SEQUENCE).whole
+    placed = sum((Counter({n: p.count * k for n, k in Counter(p.lengths).items()}) for p in patterns), Counter())
+    assert placed == {n: k for n, k in enumerate(whole.tolist()) if k}
+
+
+def test_packing_cut_remainders_keeps_every_token(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(path)
+    # Made-up texts, most of them of a length that leaves sequences of 64 tokens nearly half empty.
+    texts = {i: " ".join(["the"] * (37 if i % 10 else i % 64) + [str(i % 7)]) for i in range(600)}
+    pieces = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), sequence=64)
+    pieces = pieces.collect()
+    reached, filled = Counter(), Counter()
+    for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
+        ids = np.array([*tokenizer.encode(texts[p["doc_id"]], add_special_tokens=False).ids, 1], "<u4")
+        assert p["start"] == reached[p["doc_id"]]
+        assert p["ids_crc32"] == zlib.crc32(ids[p["start"] : p["start"] + p["length"]].tobytes())
+        reached[p["doc_id"]] += p["length"]
+        assert p["doc_tokens"] == len(ids)
+    assert all(reached[p["doc_id"]] == p["doc_tokens"] for p in pieces) and len(reached) == 600
+    assert len(pieces) > 650
+    for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])):
+        assert p["offset"] == filled[p["sequence_id"]]
+        filled[p["sequence_id"]] += p["length"]
+    padded = sum(64 - n for n in filled.values() if n & (n - 1))
+    assert max(filled.values()) <= 64 and padded <= 0.01 * sum(filled.values()) + 64
+
+
 def test_repeated_lines_leave_one_occurrence(spark, nothing):
     line = "one two three four five six seven eight nine ten"
     rows = [(2, f"{line}, 7.\nkeep me", "x"), (1, f"{line.upper()} 7\n\nother", "x"), (3, None, "x"), (4, "", "x")]

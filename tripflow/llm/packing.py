@@ -6,6 +6,10 @@ documents there are: lengths are placed longest first, each into the sequences
 with the most room, counting how often each combination of lengths occurs.
 The combinations then name places by length and rank, and each piece finds its
 place by its own rank among the pieces of its length.
+
+Where whole remainders leave too much room unused, those in the emptiest sequences
+are cut after the largest power of two in their length and placed again.  Powers of
+two fill a sequence without a gap, so this ends with little padding for any lengths.
 """
 
 from __future__ import annotations
@@ -13,7 +17,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -28,6 +33,8 @@ from tripflow.llm.tables import number_within, stored
 SEQUENCE = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+# The part of all tokens that padding may add, besides one sequence, before remainders are cut.
+MOST_PADDING = 0.01
 
 # The tokenizer never joins text across white space, nor letters with a following
 # comma or full stop, so these parts can be tokenised once and remembered.
@@ -86,14 +93,28 @@ def part_tokenizer(path: str) -> PartTokenizer:
     return PartTokenizer(path)
 
 
-_PIECES = pa.schema(
-    [("doc_id", pa.int64())]
-    + [(name, pa.int64()) for name in ("start", "length", "ids_crc32", "doc_tokens")]
-)
+def head_of(length: int) -> int:
+    """The largest power of two in ``length``."""
+    return 1 << (length.bit_length() - 1)
+
+
+def cut_checksums(ids: bytes) -> bytes:
+    """CRC-32s of a piece and of its head, then of what follows the head and of that one's head, and so on."""
+    found, left = [], memoryview(ids)
+    while left:
+        head = left[: 4 * head_of(len(left) // 4)]
+        found += [zlib.crc32(left), zlib.crc32(head)]
+        left = left[len(head) :]
+    return np.array(found, "<u4").tobytes()
+
+
+_PIECES = "doc_id long, start long, length long, doc_tokens long, checksums binary"
+_PLACED = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataFrame:
-    """Token pieces of at most ``sequence`` ids: doc_id, start, length, ids_crc32, doc_tokens."""
+    """Token pieces of at most ``sequence`` ids: doc_id, start, length, doc_tokens and their ``cut_checksums``."""
+    schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")] + [("checksums", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = part_tokenizer(tokenizer_path)
@@ -105,12 +126,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE
                 total = len(ids) // 4
                 for start in range(0, total, sequence):
                     piece = ids[4 * start : 4 * (start + sequence)]
-                    rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), total))
-            yield pa.record_batch(list(map(list, zip(*rows, strict=True))) or [[]] * 5, schema=_PIECES)
+                    rows.append((doc, start, len(piece) // 4, total, cut_checksums(piece)))
+            yield pa.record_batch(list(map(list, zip(*rows, strict=True))) or [[]] * 5, schema=schema)
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    return chosen.mapInArrow(cut, schema)
+    return chosen.mapInArrow(cut, _PIECES)
 
 
 @dataclass
@@ -121,9 +141,13 @@ class Pattern:
     lengths: list[int] = field(default_factory=list)
 
 
-def packing_patterns(histogram: dict[int, int], sequence: int = SEQUENCE) -> list[Pattern]:
-    """Combine lengths into sequences, longest first, always where most room is left."""
+def packing_patterns(
+    histogram: dict[int, int], sequence: int = SEQUENCE, begun: Iterable[Pattern] = ()
+) -> list[Pattern]:
+    """Combine lengths into ``begun`` and new sequences, longest first, always where most room is left."""
     by_room: dict[int, list[Pattern]] = {}
+    for pattern in begun:
+        by_room.setdefault(sequence - sum(pattern.lengths), []).append(pattern)
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         while left:
@@ -145,6 +169,64 @@ def packing_patterns(histogram: dict[int, int], sequence: int = SEQUENCE) -> lis
     return [p for room in sorted(by_room) for p in by_room[room]]
 
 
+def padding(pattern: Pattern, sequence: int = SEQUENCE) -> int:
+    """Padding of all sequences of a pattern; one filled to a power of two needs none."""
+    filled = sum(pattern.lengths)
+    return 0 if filled == head_of(filled) else pattern.count * (sequence - filled)
+
+
+def patterns_with_cuts(histogram: dict[int, int], sequence: int = SEQUENCE) -> tuple[list[Pattern], dict[int, int]]:
+    """Patterns with little padding, and how many pieces of each length are cut after their head for it.
+
+    The emptiest sequences are taken apart until the others' padding is within bounds.
+    Each turn cuts pieces or finds only powers of two left, so it ends.
+    """
+    patterns, cuts = packing_patterns(histogram, sequence), Counter()
+    most = MOST_PADDING * sum(length * n for length, n in histogram.items()) + sequence
+    while (wasted := sum(padding(p, sequence) for p in patterns)) > most:
+        patterns.sort(key=lambda p: padding(p, sequence) / p.count)
+        pieces: Counter[int] = Counter()
+        while wasted > most:
+            emptiest = patterns.pop()
+            wasted -= padding(emptiest, sequence)
+            for length in emptiest.lengths:
+                pieces[length] += emptiest.count
+        again: Counter[int] = Counter()
+        for length, n in pieces.items():
+            head = head_of(length)
+            again[head] += n
+            if head < length:
+                again[length - head] += n
+                cuts[length] += n
+        patterns = packing_patterns(again, sequence, patterns)
+        if all(length == head_of(length) for length in pieces):
+            break
+    return patterns, cuts
+
+
+@dataclass
+class Cuts:
+    """For each length: how many of its pieces stay whole, and the ranks that the first cut one's parts get."""
+
+    whole: np.ndarray
+    head_rank: np.ndarray
+    tail_rank: np.ndarray
+
+    @classmethod
+    def of(cls, histogram: dict[int, int], cuts: dict[int, int], sequence: int) -> Cuts:
+        whole, head_rank, tail_rank = np.zeros((3, sequence + 1), np.int64)
+        for length, n in histogram.items():
+            whole[length] = n
+        # Parts are shorter than what they are cut from, so each length is complete when its turn comes.
+        for length in sorted(cuts, reverse=True):
+            head, n = head_of(length), cuts[length]
+            whole[length] -= n
+            for part, rank in ((head, head_rank), (length - head, tail_rank)):
+                rank[length] = whole[part]
+                whole[part] += n
+        return cls(whole, head_rank, tail_rank)
+
+
 def places(patterns: list[Pattern]) -> np.ndarray:
     """Rows (length, first rank, first sequence, offset), sorted: where the pieces of a length go."""
     ranks: dict[int, int] = {}
@@ -172,18 +254,33 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, sequence:
     pieces = cut_documents(docs, path, sequence).withColumn("row_id", F.monotonically_increasing_id())
     pieces = stored(pieces, "token-pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    table = places(packing_patterns(histogram, sequence))
+    patterns, cut = patterns_with_cuts(histogram, sequence)
+    table, cuts = places(patterns), Cuts.of(histogram, cut, sequence)
+    heads = np.array([0, *map(head_of, range(1, sequence + 1))])
+    # One sortable key for (length, rank); a rank stays far below 2**48.
+    firsts = (table[:, 0] << 48) + table[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One sortable key for (length, rank); a rank stays far below 2**48.
-        firsts = (table[:, 0] << 48) + table[:, 1]
         for batch in batches:
-            length, rank = (batch[name].to_numpy(zero_copy_only=False) for name in ("length", "rank"))
-            at = np.searchsorted(firsts, (length << 48) + rank, side="right") - 1
-            columns = [batch[name] for name in _PIECES.names]
-            columns += [pa.array(table[at, 2] + rank - table[at, 1]), pa.array(table[at, 3])]
-            yield pa.RecordBatch.from_arrays(columns, [*_PIECES.names, "sequence_id", "offset"])
+            doc, start, length, tokens, rank = (
+                batch[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "start", "length", "doc_tokens", "rank")
+            )
+            checksums = batch["checksums"].to_pylist()
+            # Where the checksums of what is left of each piece begin.
+            at = np.cumsum([0, *map(len, checksums)])[:-1] // 4
+            crc = np.frombuffer(b"".join(checksums), "<u4").astype(np.int64)
+            while len(doc):
+                parted = rank >= cuts.whole[length]
+                nth = rank - cuts.whole[length]
+                size = np.where(parted, heads[length], length)
+                own = np.where(parted, cuts.head_rank[length] + nth, rank)
+                row = np.searchsorted(firsts, (size << 48) + own, side="right") - 1
+                columns = [doc, start, size, crc[at + parted], tokens, table[row, 2] + own - table[row, 1], table[row, 3]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], _PLACED)
+                rank = cuts.tail_rank[length] + nth
+                doc, start, length, tokens, rank, at = (
+                    column[parted] for column in (doc, start + size, length - size, tokens, rank, at + 2)
+                )
 
     ranked = number_within(pieces, ["length"], "row_id", "rank").drop("row_id")
-    schema = ", ".join(f"{name} long" for name in [*_PIECES.names, "sequence_id", "offset"])
-    return ranked.mapInArrow(place, schema)
+    return ranked.mapInArrow(place, ", ".join(f"{name} long" for name in _PLACED))
