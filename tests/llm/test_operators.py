@@ -188,6 +188,22 @@ def test_questions_are_found_with_other_values(spark, nothing):
     assert decontamination.find_leaks(nothing, benchmark).count() == 0
     assert decontamination.find_leaks(made, benchmark.limit(0)).count() == 0
 
+
+def test_names_at_sentence_starts_may_change(spark):
+    asked = "Tom has 3 apples. Tom eats 2 of them. How many apples does Tom have left?"
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    other = asked.replace("Tom", "Ann").replace("3", "9").replace("2", "5")
+    rows = [
+        (1, other),
+        (2, "Now solve this. " + other),
+        (3, other.replace("does Ann", "does Bob")),
+        (4, asked),
+        (5, "The shop has many apples. People eat most of them. How many apples does the shop have left?"),
+    ]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {r["doc_id"] for r in found} == {1, 2, 4}
+
+
 def test_short_questions_are_found_inside_longer_texts(spark):
     benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who wrote it?")], "item_id long, text string")
     rows = [

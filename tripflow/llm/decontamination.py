@@ -24,6 +24,12 @@ UNITS = (
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
     "month months year years cent cents dollar dollars euro euros percent degrees"
 ).split()
+# Capitalised at the start of a sentence, these are words like any other.
+OPENING_WORDS = (
+    "The An This That These Those There Here What Which Who Whose When Where Why How If In On At For From To Of With "
+    "And But Or So As By After Before During Each Every All Some Then Than While Is Are Was Were Do Does Did Can Could "
+    "Will Would Should It Its He She They We You His Her Their Our Your My"
+).split()
 SIGNS = "[.,;:!?\"'()\\[\\]*_`]+"
 
 
@@ -35,10 +41,13 @@ def one_spaced(text: Column) -> Column:
 def template(spaced: Column) -> Column:
     """Words with placeholders for numbers, units after numbers, and names; as many words as before.
 
-    A name is a capitalised word that follows a word in lower case or a comma.
+    A name is a capitalised word that follows a word in lower case or a comma, or that
+    starts a sentence and is none of ``OPENING_WORDS``.
     """
     # Each pattern starts with a plain character, which keeps the search fast.
-    named = F.regexp_replace(spaced, r"\p{Lu}(?<=[\p{Ll},] .)\p{Ll}+", NAME)
+    opening = "|".join(OPENING_WORDS)
+    name = rf"\p{{Lu}}(?<=^.|[\p{{Ll}},.!?:;\"')] .)\p{{Ll}}++(?<!(?:^| )(?:{opening}))"
+    named = F.regexp_replace(spaced, name, NAME)
     numbered = F.regexp_replace(named, "[0-9][0-9.,:/]*", NUMBER)
     measured = F.regexp_replace(numbered, rf"# (?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{NUMBER} {UNIT}")
     return F.lower(F.regexp_replace(measured, SIGNS, ""))
