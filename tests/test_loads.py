@@ -1,6 +1,7 @@
 """Load scenarios: reruns, partial overwrite, empty days, empty lakes, republish and catch-up."""
 
 import datetime as dt
+import glob
 import os
 import uuid
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import target_day, target_day_of
 from tripflow.plans import loads
 from tripflow.plans.ledger import ledger_rows, missing_days, read_ledger
-from tripflow.schema import TRIP_SCHEMA
+from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripflow.sources import catalog, lake
 from tripflow.sources.tables import extract_days
 
@@ -213,3 +214,28 @@ def test_managed_table_is_never_replaced(spark, scratch_dir):
     spark.createDataFrame([(1,)], "x INT").write.parquet(f"{scratch_dir}/lake/date=2024-01-01/hour=00")
     with pytest.raises(ValueError):
         catalog.publish(spark, f"{database}.trips", f"{scratch_dir}/lake")
+
+
+def test_a_new_source_column_reaches_the_table_without_rewriting_files(spark, trips, scratch_dir):
+    ws = workspace(scratch_dir)
+    loads.load_range(spark, trips, ws, D(2024, 7, 1), D(2024, 7, 2))
+    types = dict(spark.table(ws.table).dtypes)
+    present = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{ws.lake}/date=*/hour=*/*.parquet")}
+    before = spark.table(ws.table).count()
+    # Made-up rows of a source that has gained two columns and names one of them like a folder key.
+    more = extract_days(trips, D(2024, 7, 2), D(2024, 7, 3)).withColumns(
+        {"Battery": F.lit(7), "date": F.lit("x"), "duration_minutes": F.col("duration_minutes").cast("int")}
+    )
+    loads.append_with_new_columns(spark, ws, more)
+    loads.append_with_new_columns(spark, ws, more.withColumnRenamed("Battery", "battery"))
+    table = spark.table(ws.table)
+    assert table.columns == [*TRIP_COLUMNS, "Battery", "date", "hour"]
+    assert {name: kind for name, kind in table.dtypes if name in types} == types
+    assert {p: os.stat(p).st_mtime_ns for p in present} == present
+    assert table.where("Battery = 7").count() == 2 * more.count()
+    assert table.where("Battery IS NULL").count() == before
+    loads.load_days(spark, trips, ws, [D(2024, 7, 4)])
+    assert "Battery" in spark.table(ws.table).columns
+    assert spark.table(ws.table).where("Battery = 7").count() == 2 * more.count()
+    loads.append_with_new_columns(spark, ws, more.limit(0))
+    assert spark.table(ws.table).where("Battery = 7").count() == 2 * more.count()

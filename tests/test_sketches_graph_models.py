@@ -77,6 +77,34 @@ def test_heavy_routes_meet_their_bounds(spark, data_root):
     assert "Route from C to D" not in got
 
 
+def test_heavy_routes_of_the_trips_match_exact_counts(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    from tripflow.operators.sketches import approx_top_routes
+
+    trips = spark.read.parquet(f"{tables}/trips.parquet")
+    total, counts = 0, {}
+    for route, n in exact(tables, """
+        SELECT 'Route from ' || start_station_name || ' to ' || end_station_name AS route, COUNT(trip_id)
+        FROM trips WHERE route IS NOT NULL GROUP BY 1"""):
+        total, counts[route] = total + n, n
+    got = {r[0]: r[1] for r in approx_top_routes(trips, share=0.005).collect()}
+    assert got and {route for route, n in counts.items() if n >= 0.005 * total} <= set(got)
+    assert all(counts[route] >= 0.0025 * total and abs(n - counts[route]) <= 0.001 * total for route, n in got.items())
+    assert approx_top_routes(trips.limit(0)).count() == 0
+
+
+def test_duration_effects_are_broadcast_only_if_small(spark, monkeypatch):
+    trips = spark.range(10).select(F.col("id").alias("f_hour"))
+    effect = spark.range(3).select(F.col("id").alias("f_hour"), F.lit(0.5).alias("e_f_hour"))
+
+    def strategy():
+        return models.with_effect(trips, effect, "f_hour")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "strategy=broadcast" in strategy()
+    monkeypatch.setattr(models, "BROADCAST_LEVELS", 2)
+    assert "strategy=broadcast" not in strategy()
+
+
 def test_components_match_union_find(spark, data_root):
     tables = f"{data_root}/sf0.01"
     links = exact(tables, """SELECT least(start_station_name, end_station_name) a, greatest(start_station_name, end_station_name) b

@@ -100,6 +100,18 @@ def forecast_demand(trips: DataFrame, history_end: _dt.date, half_life: float =
 # Trip duration -------------------------------------------------------------------
 
 DURATION_FEATURES = ["f_pair", "f_hour", "f_bike", "f_plan"]
+# The most rows of an effect table that are sent to every task; at 100 bytes each, 50 MB.
+BROADCAST_LEVELS = 500_000
+
+
+def with_effect(trips: DataFrame, effect: DataFrame, feature: str) -> DataFrame:
+    """Join a stored effect table to the trips.
+
+    A table of few levels is broadcast, so that trips, which gather on those levels, are not
+    shuffled by them.  A longer one is joined by shuffle.
+    """
+    small = effect.count() <= BROADCAST_LEVELS
+    return trips.join(F.broadcast(effect) if small else effect, feature, "left")
 
 
 def duration_features(trips: DataFrame) -> DataFrame:
@@ -135,7 +147,7 @@ def fit_duration_model(trips: DataFrame, prior: float = 20.0) -> tuple[float, di
         ).checkpoint()
         effects[feature] = effect
         residual = (
-            residual.join(effect, feature, "left")
+            with_effect(residual, effect, feature)
             .withColumn("r", F.col("r") - F.coalesce(f"e_{feature}", F.lit(0.0)))
             .drop(f"e_{feature}")
         )
@@ -148,7 +160,7 @@ def predict_duration(trips: DataFrame, model: tuple[float, dict[str, DataFrame]]
     scored = duration_features(trips)
     total = F.lit(mean)
     for feature, effect in effects.items():
-        scored = scored.join(effect, feature, "left")
+        scored = with_effect(scored, effect, feature)
         total = total + F.coalesce(f"e_{feature}", F.lit(0.0))
     return scored.withColumn("predicted_minutes", F.exp(total)).drop(
         *DURATION_FEATURES, *[f"e_{f}" for f in effects]

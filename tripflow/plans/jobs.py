@@ -152,6 +152,18 @@ def refresh_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_reports.all_reports(spark, ws)
 
 
+def add_source_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append late rows with their time of receipt, a column new to the lake; how far each hour has it."""
+    ws = _setup(spark, "new-column")
+    _build_lake(spark, _trips(spark, tables_dir), ws)
+    loads.append_with_new_columns(spark, ws, read_table(spark, tables_dir, "late_trips"))
+    return spark.table(ws.table).groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("received_at").alias("rows_with_column"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
 def find_trips_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Look up 110 trips by id in a published lake that is written to be searched."""
     ws = _setup(spark, "find-trips")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import as_date, date_key, hour_key, target_day, target_day_of, utc_date
 from tripflow.plans.ledger import append_ledger, missing_days, read_ledger
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from tripflow.sources.catalog import publish
+from tripflow.sources.catalog import declare_columns, publish
 from tripflow.sources.lake import hour_sizes, read_lake, write_hourly, write_in_buckets
 from tripflow.sources.tables import extract_days
 
@@ -246,3 +246,18 @@ def compact(
     buckets = {key: max(1, n // COMPACT_ROWS_PER_FILE) for key, n in sizes.items()}
     write_in_buckets(rows, ws.lake, buckets, sum(sizes.values()))
     publish(spark, ws.table, ws.lake, database_location=ws.database_location)
+
+
+def append_with_new_columns(spark: SparkSession, ws: Workspace, rows: DataFrame) -> None:
+    """Append trips to the published lake with every column they have, also those it did not have before.
+
+    New columns are declared first, which changes no file, then the rows are added
+    beside the present ones, and hours that are new are registered.  Known columns keep
+    their types.  Rows without a start time are left out.
+    """
+    further = declare_columns(spark, ws.table, rows)
+    types = {f.name: f.dataType for f in spark.table(ws.table).schema.fields}
+    typed = rows.select(*[F.col(f"`{name}`").cast(types[name]).alias(name) for name in [*TRIP_COLUMNS, *further]])
+    sizes = hour_sizes(typed)
+    write_hourly(typed, ws.lake, mode="append", sizes=sizes, further=further)
+    publish(spark, ws.table, ws.lake, sorted(sizes), ws.database_location)

@@ -7,7 +7,8 @@ idempotent:
 * no ``.parquet`` file under the lake (or no folder at all): nothing is
   created, no error;
 * table missing, or its location or columns differ: (re)create it and
-  recover all partitions from the folder tree;
+  recover all partitions from the folder tree (columns that
+  :func:`declare_columns` added are no difference);
 * table unchanged: register only the given new partitions (or recover them
   all when none are given) and refresh cached file listings.
 
@@ -19,9 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.schema import LAKE_SCHEMA, TRIP_SCHEMA, trip_ddl
+from tripflow.schema import LAKE_SCHEMA, PARTITION_COLUMNS, TRIP_SCHEMA, trip_ddl
 from tripflow.sources.lake import has_data_files
 
 # Partitions per ALTER TABLE ... ADD statement.
@@ -46,12 +47,33 @@ def table_details(spark: SparkSession, table: str) -> dict[str, str]:
     return {r["col_name"]: r["data_type"] for r in rows if r["col_name"] in ("Type", "Location")}
 
 
+def further_columns(spark: SparkSession, table: str) -> list[str]:
+    """Columns that the table declares after the ten of a trip and before its partition columns."""
+    return spark.table(table).columns[len(TRIP_SCHEMA) : -len(PARTITION_COLUMNS)]
+
+
+def declare_columns(spark: SparkSession, table: str, rows: DataFrame) -> list[str]:
+    """Declare the columns that ``rows`` has and the table lacks; returns all further columns of ``rows``.
+
+    Only the definition changes.  Rows in earlier files read NULL there.  Names are
+    compared without case, as the catalog does.
+    """
+    known = {name.lower() for name in spark.table(table).columns}
+    new = [f for f in rows.schema.fields if f.name.lower() not in known]
+    if new:
+        declared = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({declared})")
+    given = {name.lower() for name in rows.columns}
+    return [name for name in further_columns(spark, table) if name.lower() in given]
+
+
 def _same_definition(spark: SparkSession, table: str, lake: str) -> bool:
     details = table_details(spark, table)
     if details.get("Type", "").upper() == "MANAGED":
         raise ValueError(f"{table} is a managed table; refusing to replace it and delete its files")
     same_place = _norm_location(details.get("Location", "")) == _norm_location(lake)
-    fields = [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema.fields]
+    added = further_columns(spark, table)
+    fields = [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema.fields if f.name not in added]
     wanted = [(f.name, f.dataType.simpleString()) for f in LAKE_SCHEMA.fields]
     return same_place and fields == wanted
 

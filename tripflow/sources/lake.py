@@ -19,7 +19,7 @@ Reading
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -39,9 +39,9 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
 
-def with_partition_keys(df: DataFrame) -> DataFrame:
-    """Trip rows with a start time, plus their ``date`` and ``hour`` folder keys."""
-    return partition_keys(df.where(F.col("start_time").isNotNull()).select(*TRIP_COLUMNS))
+def with_partition_keys(df: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Trip rows with a start time, their ``further`` columns, and their ``date`` and ``hour`` folder keys."""
+    return partition_keys(df.where(F.col("start_time").isNotNull()).select(*TRIP_COLUMNS, *further))
 
 
 def hour_sizes(df: DataFrame) -> dict[tuple[str, str], int]:
@@ -61,6 +61,7 @@ def write_hourly(
     mode: str = "overwrite",
     sizes: dict[tuple[str, str], int] | None = None,
     find_by: str | None = None,
+    further: Sequence[str] = (),
 ) -> None:
     """Write trips into the hourly lake.
 
@@ -75,12 +76,13 @@ def write_hourly(
     into the single task that size-based coalescing would leave.
 
     ``find_by`` names a column that single rows are looked up by: files are sorted
-    by it and carry a Bloom filter of its values (see :func:`rows_with`).
+    by it and carry a Bloom filter of its values (see :func:`rows_with`).  ``further``
+    names columns to store besides the ten.
     """
     if sizes is None:
         sizes = hour_sizes(df)
     buckets = {key: max(1, -(-n // MAX_ROWS_PER_FILE)) for key, n in sizes.items()}
-    write_in_buckets(df, lake, buckets, sum(sizes.values()), mode, MAX_ROWS_PER_FILE, find_by)
+    write_in_buckets(df, lake, buckets, sum(sizes.values()), mode, MAX_ROWS_PER_FILE, find_by, further)
 
 
 def write_in_buckets(
@@ -91,6 +93,7 @@ def write_in_buckets(
     mode: str = "overwrite",
     max_rows_per_file: int | None = None,
     find_by: str | None = None,
+    further: Sequence[str] = (),
 ) -> None:
     """Write trips with each (date, hour) folder split into the given number of hash buckets.
 
@@ -110,11 +113,11 @@ def write_in_buckets(
         [(d, h, b) for (d, h), b in buckets.items()], "date STRING, hour STRING, buckets INT"
     )
     keyed = (
-        with_partition_keys(df)
+        with_partition_keys(df, further)
         .join(F.broadcast(layout), PARTITION_COLUMNS, "left")  # rows that came after the count stay
         .withColumn("bucket", F.pmod(F.xxhash64(*TRIP_COLUMNS), F.coalesce("buckets", F.lit(1))))
         .repartition(tasks, *PARTITION_COLUMNS, "bucket")
-        .select(*TRIP_COLUMNS, *PARTITION_COLUMNS)
+        .select(*TRIP_COLUMNS, *further, *PARTITION_COLUMNS)
     )
     if find_by:
         keyed = keyed.sortWithinPartitions(*PARTITION_COLUMNS, find_by)
