@@ -42,6 +42,7 @@ _PARTS = re.compile(r"[a-zà-öø-ÿ]+(?=[.,;:!?*#$%&]*(?:[ \t-\r]|$))|[^ \t-\r]
 _LETTERS = re.compile(r"[a-zà-öø-ÿ]+")
 _REMEMBERED = 700_000
 _TOGETHER = 64
+_LOT_CHARACTERS = 1_000_000
 
 
 class PartTokenizer:
@@ -69,22 +70,33 @@ class PartTokenizer:
         for part, ids in zip(others, self._ids(others), strict=True):
             self.known[part] = np.array(ids, "<u4").tobytes()
 
+    def parts(self, text: str | None) -> list[str]:
+        text = text or ""
+        try:  # outside Latin-1 the case is left to the tokenizer, whose rules differ in places
+            text.encode("latin-1")
+            text = text.lower()
+        except UnicodeEncodeError:
+            pass
+        return _PARTS.findall(text)
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each text; the new parts of neighbouring texts are learned together."""
+        lot, size = [], 0
         for text in texts:
-            text = text or ""
-            try:  # outside Latin-1 the case is left to the tokenizer, whose rules differ in places
-                text.encode("latin-1")
-                text = text.lower()
-            except UnicodeEncodeError:
-                pass
-            parts = _PARTS.findall(text)
-            new = set(parts).difference(self.known)
-            if new:
-                if len(self.known) > _REMEMBERED:
-                    self.known.clear()
-                    new = set(parts)
-                self.learn(new)
-            yield b"".join([self.known[p] for p in parts])
+            lot.append(self.parts(text))
+            size += len(text or "")
+            if size >= _LOT_CHARACTERS:
+                yield from self._joined(lot)
+                lot, size = [], 0
+        yield from self._joined(lot)
+
+    def _joined(self, lot: list[list[str]]) -> Iterator[bytes]:
+        parts = set().union(*lot)
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        self.learn(parts.difference(self.known))
+        for text in lot:
+            yield b"".join([self.known[p] for p in text])
 
 
 @lru_cache(maxsize=1)
