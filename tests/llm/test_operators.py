@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,6 +24,7 @@ from tripflow.llm import (
     url_filter,
     wordpiece,
 )
+from tripflow.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [f"w{i}" for i in range(400)]
@@ -309,6 +311,16 @@ def test_similar_documents_share_a_component(docs, nothing):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_similar_documents_leave_no_large_tables_behind(docs, spark):
+    def tables():
+        root = Path(checkpoint_root(spark).removeprefix("file:"))
+        return {p for p in root.rglob("*") if re.search("shared-ngrams|sets|likely-pairs|pairs-across", p.name)}
+
+    before = tables()
+    assert ngram_join.near_duplicates(docs).count() == docs.count()
+    assert tables() == before
+
+
 def test_neighbours_reach_the_promised_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16))

@@ -18,10 +18,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.tables import pairs_across, sent_if_small, stored
+from tripflow.llm.tables import discard, pairs_across, sent_if_small, stored
 from tripflow.llm.words import mix, shingles, text_blocks, word_hashes
 from tripflow.operators.graph import connected_components
 
@@ -94,12 +94,17 @@ def rare_part(size: int, percent: int = PERCENT) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
-def parity(grams: np.ndarray) -> np.ndarray:
-    """For each value of the top byte, whether an odd number of ``grams`` has it, as four longs."""
-    odd = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=PARITY_BITS) & 1
+def parity(grams: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """For each value of the lowest bits, whether an odd number of ``grams`` has it, as longs."""
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_parity(grams: np.ndarray) -> np.ndarray:
+    """The parity in a power of two of bits, one for each n-gram or more, which tells large sets apart too."""
+    return parity(grams, max(64, 1 << (len(grams) - 1).bit_length()))
+
+
 @dataclass
 class _Branch:
     run: np.ndarray
@@ -164,8 +169,37 @@ def _least_shared(a: Column, b: Column, percent: int) -> Column:
     return F.greatest(F.lit(1), F.least(*spare))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) that are similar; ``sets`` has set_id and its ordered grams."""
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sizes and long parities of a and b allow the sets to be similar."""
+    a, b = F.col("a_marks"), F.col("b_marks")
+    length = F.least(F.size(a), F.size(b))
+
+    def folded(marks: Column) -> Column:
+        """Half as many bits with the same meaning."""
+        halves = F.slice(marks, F.lit(1), length), F.slice(marks, length + 1, length)
+        return F.when(F.size(marks) > length, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(marks)
+
+    differing = F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda n, more: n + more)
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    return close | (F.greatest(F.size(a), F.size(b)) > 2 * length)
+
+
+def _compared(candidates: DataFrame, sketches: DataFrame, sets_of, percent: int) -> DataFrame:
+    """Those of the stored ``candidates`` (a, b) of sets of fitting sizes that are similar.
+
+    Whole sets, which ``sets_of(ids)`` returns, are compared only where sketches allow it.
+    """
+    pairs = candidates
+    for side in "ab":
+        known = [F.col(c).alias(f"{side}_{c}") for c in ("size", "marks")]
+        pairs = pairs.join(sketches.select(F.col("set_id").alias(side), *known), side)
+    pairs = stored(pairs.where(_may_be_similar(percent)).select("a", "b"), "near-pairs")
+    discard(candidates)
+    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    # Dealt out once for both sides of the pairs.
+    stored_sets = stored(sets_of(ends), "compared-sets")
+    sets = stored_sets.repartition("set_id")
     lots = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / LOT).cast("int").alias("lots"))
     members = (
         pairs.join(lots, "a")
@@ -183,26 +217,35 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             found = PrefixTree(arrays).similar(np.asarray(right["grams"][0].values).view(np.uint64), percent)
         return left.select(["a", "b"]).take(pa.array(found, pa.int64()))
 
-    return members.groupBy("a", "lot").cogroup(probes.groupBy("probe", "part")).applyInArrow(compare, "a long, b long")
+    found = members.groupBy("a", "lot").cogroup(probes.groupBy("probe", "part")).applyInArrow(compare, "a long, b long")
+    found = stored(found, "ngram-links")
+    discard(stored_sets, pairs)
+    return found
 
 
-def similar_sets(rare: DataFrame, sets_of, percent: int = PERCENT) -> DataFrame:
-    """(node, component) over sets with a similar other one.
+def shared_ngrams(rare: DataFrame) -> DataFrame:
+    """The stored rows of ``rare`` whose n-gram several sets have, each with that n-gram's ``centre``.
 
     ``rare`` has a row (gram, set_id, size, rarer) for each rare n-gram of each set,
-    ``rarer`` being how many of the set's n-grams come after it in the global order;
-    ``sets_of(ids)`` returns the ordered n-grams of the sets it is given, and their parity.
+    ``rarer`` being how many of the set's n-grams come after it in the global order.
     """
     # The set with the fewest n-grams of its own is the likeliest to be similar to many.
     own = F.struct((F.col("rarer") / F.col("size")).alias("share"), "set_id", "size")
-    centres = rare.groupBy("gram").agg(
-        F.min(own).alias("centre"), F.min("set_id").alias("first"), F.max("set_id").alias("last")
-    )
-    shared = centres.where(F.col("first") < F.col("last")).select("gram", "centre")
+    # A window deals the n-grams out once; nearly all belong to one set and go no further.
+    one_gram = Window.partitionBy("gram")
+    ends = {"first": F.min("set_id").over(one_gram), "last": F.max("set_id").over(one_gram)}
+    met = rare.withColumns({"centre": F.min(own).over(one_gram), **ends}).where(F.col("first") < F.col("last"))
     # Documents with equal sets give equal rows, of which one is enough.
-    met = stored(rare.join(shared, "gram").distinct(), "shared-ngrams")
-    sets = stored(sets_of(met.select("set_id").distinct()), "candidate-sets")
+    return stored(met.drop("first", "last").distinct(), "shared-ngrams")
+
 
+def similar_sets(met: DataFrame, sketches: DataFrame, sets_of, percent: int = PERCENT) -> DataFrame:
+    """(node, component) over sets with a similar other one.
+
+    ``met`` comes from :func:`shared_ngrams` and is deleted; ``sketches`` has (set_id, size,
+    parity, marks), ``marks`` being the long parity, and ``sets_of(ids)`` returns the ordered
+    n-grams of the sets it is given.
+    """
     a, b = F.col("a_size"), F.col("b_size")
     fitting = (100 * a >= percent * b) & (100 * b >= percent * a)
     to_centre = met.where(F.col("centre.set_id") != F.col("set_id")).select(
@@ -210,17 +253,18 @@ def similar_sets(rare: DataFrame, sets_of, percent: int = PERCENT) -> DataFrame:
     )
     counted = to_centre.where(fitting).groupBy("a", "b", "a_size", "b_size").agg(F.count(F.lit(1)).alias("n"))
     likely = counted.where(F.col("n") >= _least_shared(a, b, percent)).select("a", "b")
-    links = stored(_compared(stored(likely, "likely-pairs"), sets, percent), "ngram-links")
+    links = _compared(stored(likely, "likely-pairs"), sketches, sets_of, percent)
     parts = connected_components(links)
     # Two sets share none of the n-grams after the last one they have in common.  They can
     # only be similar if, both together, those are few enough for their sizes.
     room = (100 - percent) * F.col("size") - (100 + percent) * F.col("rarer")
-    nodes = met.select("gram", "set_id", room.alias("room"), "size").join(sets.select("set_id", "parity"), "set_id")
+    nodes = met.select("gram", "set_id", room.alias("room"), "size").join(sketches.select("set_id", "parity"), "set_id")
     # Every bit in which the parities differ is an n-gram that only one of the two has.
     apart = sum(F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_BITS // 64))
     close = fitting & ((100 + percent) * apart <= (100 - percent) * (a + b))
     across = pairs_across(nodes.withColumnRenamed("set_id", "node"), "gram", parts, close)
-    more = stored(_compared(stored(across, "likely-pairs"), sets, percent), "ngram-links")
+    discard(met)
+    more = _compared(across, sketches, sets_of, percent)
     return parts if more.isEmpty() else connected_components(links.unionByName(more))
 
 
@@ -247,9 +291,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                 ends = np.concatenate([[0], np.cumsum(list(map(len, rare)))]).astype(np.int32)
                 ids, text_ids = (batch[c].slice(first, len(sets)) for c in ("doc_id", "text_id"))
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(rare))
+                parities, marks = (pa.array([mark(g) for g in sets], pa.list_(pa.int64())) for mark in (parity, long_parity))
                 yield pa.record_batch(
-                    [ids, text_ids, sizes, mix(names + sizes.astype(np.uint64)).view(np.int64), lists],
-                    ["doc_id", "text_id", "size", "set_id", "rare"],
+                    [ids, text_ids, sizes, mix(names + sizes.astype(np.uint64)).view(np.int64), parities, marks, lists],
+                    ["doc_id", "text_id", "size", "set_id", "parity", "marks", "rare"],
                 )
 
     def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,21 +304,24 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                 ordered = [order(g).view(np.int64) for g in sets]
                 ends = np.concatenate([[0], np.cumsum(list(map(len, ordered)))]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ordered))
-                parities = pa.array([parity(g) for g in sets], pa.list_(pa.int64()))
-                yield pa.record_batch([batch["set_id"].slice(first, len(sets)), lists, parities], ["set_id", "grams", "parity"])
+                yield pa.record_batch([batch["set_id"].slice(first, len(sets)), lists], ["set_id", "grams"])
 
-    schema = "doc_id long, text_id long, size long, set_id long, rare array<long>"
-    rows = stored(texts.mapInArrow(digest, schema), "ngram-sets")
-    distinct = rows.where(F.col("size") > 0).select("set_id", "size", F.posexplode("rare").alias("at", "gram"), F.size("rare").alias("n"))
-    distinct = distinct.select("set_id", "size", "gram", (F.col("n") - F.col("at") - 1).alias("rarer"))
+    schema = "doc_id long, text_id long, size long, set_id long, parity array<long>, marks array<long>, rare array<long>"
+    whole = stored(texts.mapInArrow(digest, schema), "ngram-sets")
+    rare = whole.where(F.col("size") > 0).select("set_id", "size", F.posexplode("rare").alias("at", "gram"), F.size("rare").alias("n"))
+    met = shared_ngrams(rare.select("set_id", "size", "gram", (F.col("n") - F.col("at") - 1).alias("rarer")))
+    sketches = whole.where(F.col("size") > 0).select("set_id", "size", "parity", "marks").distinct()
+    sketches = stored(sketches, "set-sketches")
+    rows = stored(whole.drop("rare", "parity", "marks"), "set-names")
+    discard(whole)
 
     def sets_of(ids: DataFrame) -> DataFrame:
         one_text = rows.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
         wanted = sent_if_small(stored(one_text, "wanted-texts"))
         found = texts.select("text_id", "text").join(wanted, "text_id").dropDuplicates(["text_id"])
-        return found.select("set_id", "text").mapInArrow(in_order, "set_id long, grams array<long>, parity array<long>")
+        return found.select("set_id", "text").mapInArrow(in_order, "set_id long, grams array<long>")
 
-    parts = similar_sets(distinct, sets_of, percent)
+    parts = similar_sets(met, sketches, sets_of, percent)
     nodes = rows.where(F.col("size") > 0).groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     nodes = nodes.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = nodes.where(F.col("component").isNotNull())
