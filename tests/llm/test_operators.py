@@ -152,6 +152,16 @@ def test_nearly_all_similar_lines_meet(spark):
     assert all(r["doc_id"] % 2 for r in removed)
     assert len(removed) >= 0.98 * len(pairs)
 
+def test_common_words_are_counted_over_all_lines(spark):
+    made = spark.range(300).selectExpr("concat('often unique', id) AS raw")
+    made = made.unionByName(made.selectExpr("concat('seldom ', raw) AS raw").limit(255))
+    hashes = dict(spark.sql("SELECT w, xxhash64(w) FROM VALUES ('often'), ('seldom') AS t(w)").collect())
+    assert line_dedup.common_words(made) == [hashes["often"] % line_dedup.WORD_BUCKETS]
+    words = spark.createDataFrame([([*hashes.values()],)], "h array<long>")
+    picked = words.select(line_dedup.picked_words(words.h, [hashes["often"] % line_dedup.WORD_BUCKETS])).first()[0]
+    assert [h % line_dedup.WORD_BUCKETS for h in picked] == [hashes[w] % line_dedup.WORD_BUCKETS for w in ("seldom", "often")]
+
+
 def test_long_lines_are_aligned_after_insertions(spark):
     rng = np.random.default_rng(6)
     rows = []
