@@ -20,6 +20,15 @@ from tripflow.functions.columns import date_key, hour_key, target_day, utc_date
 from tripflow.schema import TRIP_COLUMNS
 
 
+# Distinct rows that a task holds while it looks for repeats; at 300 bytes each, 150 MB.
+ROWS_PER_TASK = 500_000
+
+
+def _tasks_for(trips: DataFrame) -> int:
+    """So many tasks that each gets about ``ROWS_PER_TASK`` rows, however large the table is."""
+    return max(trips.sparkSession.sparkContext.defaultParallelism, -(-trips.count() // ROWS_PER_TASK))
+
+
 def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
     """(trip_id, rows, versions) for ids carried by two or more rows."""
     per_version = (
@@ -36,8 +45,12 @@ def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
 
 
 def dedupe_exact_rows(trips: DataFrame) -> DataFrame:
-    """One row per distinct row over all ten columns (NULL equals NULL)."""
-    return trips.select(*TRIP_COLUMNS).dropDuplicates()
+    """One row per distinct row over all ten columns (NULL equals NULL).
+
+    Rows are dealt out before repeats are removed: most differ, so a task that removed
+    those of its whole input split first would hold nearly all of it in memory.
+    """
+    return trips.select(*TRIP_COLUMNS).repartition(_tasks_for(trips), *TRIP_COLUMNS).dropDuplicates()
 
 
 def null_profile_per_day(trips: DataFrame) -> DataFrame:
