@@ -18,3 +18,16 @@ def test_repeats_are_removed_in_more_tasks_when_there_are_more_rows(trips):
     found = audits.dedupe_exact_rows(trips)
     assert found.count() == 900
     assert found.rdd.getNumPartitions() == 20
+
+
+def test_trips_of_bikes_are_ordered_in_more_tasks_when_there_are_more_rows(trips, monkeypatch):
+    tasks = []
+    deal = type(trips).repartitionByRange
+
+    def noted(self, number, *columns):
+        tasks.append(number)
+        return deal(self, number, *columns)
+
+    monkeypatch.setattr(type(trips), "repartitionByRange", noted)
+    assert sum(r["trips"] for r in audits.bike_relocations(trips).collect()) == 900
+    assert tasks == [20]

@@ -165,9 +165,7 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     broadcast, bounded by the number of tasks).  Needs a checkpoint folder.
     """
     rows = (
-        trips.select(*TRIP_COLUMNS)
-        .where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull())
-        .dropDuplicates()
+        dedupe_exact_rows(trips.where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull()))
         .select("bike_id", "start_time", "trip_id", "start_station_name", "end_station_name")
     )
     order = [
@@ -177,7 +175,7 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         F.col("start_station_name").asc_nulls_first(),
         F.col("end_station_name").asc_nulls_first(),
     ]
-    ranged = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    ranged = rows.repartitionByRange(_tasks_for(trips), *order).withColumn("part", F.spark_partition_id()).checkpoint()
     in_part = Window.partitionBy("part").orderBy(*order)
     seq = ranged.withColumns(
         {
