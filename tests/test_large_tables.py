@@ -9,7 +9,7 @@ from tripflow.schema import TRIP_SCHEMA
 @pytest.fixture()
 def trips(spark, monkeypatch):
     monkeypatch.setattr(audits, "ROWS_PER_TASK", 50)
-    values = {"trip_id": "string(id % 900)", "bike_id": "string(id % 7)", "start_time": "timestamp_seconds(id % 900)"}
+    values = {"trip_id": "string(id % 900)", "bike_id": "string(id % 9)", "start_time": "timestamp_seconds(id % 900)"}
     columns = [f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in TRIP_SCHEMA]
     return spark.range(1000).selectExpr(*columns)
 
