@@ -11,7 +11,8 @@ def trips(spark, monkeypatch):
     monkeypatch.setattr(audits, "ROWS_PER_TASK", 50)
     values = {"trip_id": "string(id % 900)", "bike_id": "string(id % 9)", "start_time": "timestamp_seconds(id % 900)"}
     columns = [f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in TRIP_SCHEMA]
-    return spark.range(1000).selectExpr(*columns)
+    # As stored rows, so that no column is a constant of the plan.
+    return spark.createDataFrame(spark.range(1000).selectExpr(*columns).collect(), TRIP_SCHEMA)
 
 
 def test_repeats_are_removed_in_more_tasks_when_there_are_more_rows(trips):
