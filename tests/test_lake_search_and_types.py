@@ -36,6 +36,20 @@ def test_lookup_finds_all_rows_and_skips_files_without_them(spark, data_root, sc
     assert lake.rows_with(held, "trip_id", []).count() == 0
 
 
+def test_filters_take_little_room_in_a_lake_of_many_small_files(spark, scratch_dir):
+    hours, rows = 40 * spark.sparkContext.defaultParallelism, 500
+    start = F.timestamp_seconds(F.lit(1_700_000_000) + 3600 * (F.col("id") % hours))
+    values = {"trip_id": F.col("id").cast("string"), "start_time": start}
+    trips = spark.range(hours * rows).select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA]
+    )
+    sizes = {}
+    for find_by in (None, "trip_id"):
+        lake.write_hourly(trips, f"{scratch_dir}/{find_by}", find_by=find_by)
+        sizes[find_by] = sum(f.stat().st_size for f in Path(scratch_dir, str(find_by)).rglob("*.parquet"))
+    assert sizes["trip_id"] - sizes[None] < 8 * hours * rows
+
+
 def test_lakes_with_mixed_column_types_read_as_declared(spark, scratch_dir):
     """Made-up files: one with a column of NULLs only, one with gaps in its numbers, one with other columns."""
     start = dt.datetime(2024, 3, 1, 7, 5, 0, 250, tzinfo=dt.timezone.utc)

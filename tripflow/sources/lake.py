@@ -32,6 +32,8 @@ from tripflow.schema import LAKE_SCHEMA, PARTITION_COLUMNS, TRIP_COLUMNS
 
 # Upper bound on rows in one written file; keeps files of a hot hour bounded.
 MAX_ROWS_PER_FILE = 1_000_000
+# A file's Bloom filter has room for so many times the rows of an average file, as busy hours hold more.
+FILTER_ROOM = 3
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -123,9 +125,10 @@ def write_in_buckets(
         keyed = keyed.sortWithinPartitions(*PARTITION_COLUMNS, find_by)
     writer = keyed.write.mode(mode)
     if find_by:
-        most = max(-(-total_rows // tasks), 1)
+        # Filters are sized for the rows of one file, as a task writes the files of many hours.
+        values = max(FILTER_ROOM * total_rows // sum(buckets.values()), 1)
         writer = writer.option(f"parquet.bloom.filter.enabled#{find_by}", "true")
-        writer = writer.option(f"parquet.bloom.filter.expected.ndv#{find_by}", str(min(most, MAX_ROWS_PER_FILE)))
+        writer = writer.option(f"parquet.bloom.filter.expected.ndv#{find_by}", str(min(values, MAX_ROWS_PER_FILE)))
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     if mode == "overwrite":
