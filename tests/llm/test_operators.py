@@ -162,6 +162,13 @@ def test_common_words_are_counted_over_all_lines(spark):
     assert [h % line_dedup.WORD_BUCKETS for h in picked] == [hashes[w] % line_dedup.WORD_BUCKETS for w in ("seldom", "often")]
 
 
+def test_picked_words_are_dealt_out_once(spark):
+    sketches = spark.createDataFrame([(1, 0, [5, 6, 7]), (2, 0, [6, 7, 8]), (3, 1, [6, 7])], "line_id long, numbers long, picked array<long>")
+    met = line_dedup.lines_that_meet(sketches)
+    assert sorted((r["line_id"], r["centre"]) for r in met.collect()) == [(1, 1), (2, 1)]
+    assert "ReusedExchange" in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_lines_are_aligned_after_insertions(spark):
     rng = np.random.default_rng(6)
     rows = []
