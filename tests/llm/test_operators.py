@@ -416,3 +416,13 @@ def test_pairs_of_rare_words_count_in_every_part_of_the_filter(spark, monkeypatc
     assert whole[held_out[0]] > whole[held_out[1]] + 1
     monkeypatch.setattr(lm, "SEGMENTS", 16)
     assert {r["doc_id"]: r["score"] for r in lm.score_documents(made).collect()} == pytest.approx(whole)
+
+
+def test_texts_are_stored_once_however_many_parts_the_filter_has(spark, monkeypatch):
+    made = spark.createDataFrame([(i, f"some text {i}" if i % 5 else None) for i in range(40)], "doc_id long, text string")
+    whole = {r["doc_id"]: r["score"] for r in lm.score_documents(made).collect()}
+    tables, store = [], lm.stored
+    monkeypatch.setattr(lm, "stored", lambda df, name: tables.append(df.columns) or store(df, name))
+    monkeypatch.setattr(lm, "SEGMENTS", 16)
+    assert {r["doc_id"]: r["score"] for r in lm.score_documents(made).collect()} == pytest.approx(whole)
+    assert sum("text" in columns for columns in tables) == 1

@@ -4,14 +4,17 @@ The model keeps the logarithm of each n-gram's count in one Bloom filter: an
 n-gram of level q is entered q times, together with the numbers 1 to q, and its
 level is read back by asking for 1, 2, 3 ... until the filter says no.  All single
 words and pairs of words are kept.  The filter grows with the corpus; when it is too
-large for a task's memory, the texts are read once for each part of it.  Counts are
-gathered over all training documents.
+large for a task's memory, the words' levels are looked up first and stored with the
+texts, which are then read once for each part of the pairs.  Each part adds the score of
+its own pairs, so no more is stored for many parts than for two.  Counts are gathered
+over all training documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -128,7 +131,8 @@ class CountFilter:
 
         held = min(SEGMENTS, segments)
         segment = F.shiftrightunsigned("gram", 65 - segments.bit_length())
-        chosen = grams.withColumn("segment", segment).where(F.col("segment").between(first, first + held - 1))
+        chosen = grams.select("gram", "level", segment.alias("segment"))
+        chosen = chosen.where(F.col("segment").between(first, first + held - 1))
         filled = chosen.groupBy("segment").applyInArrow(fill, "segment long, bits binary")
         size = SEGMENT_BITS // 8
         whole = np.zeros(held * size, np.uint8)
@@ -137,11 +141,15 @@ class CountFilter:
             whole[at : at + size] = np.frombuffer(row["bits"], np.uint8)
         return cls(whole, first, segments)
 
-    def levels(self, grams: np.ndarray) -> np.ndarray:
-        """The level of each n-gram; 0 for one that was not entered or belongs to another part."""
+    def _places(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The segment of each n-gram, counted from this part's first, and whether this part has it."""
         segment = (grams >> np.uint64(65 - self.segments.bit_length())).astype(np.int64) - self.first
+        return segment, (segment >= 0) & (segment < len(self.bits) * 8 // SEGMENT_BITS)
+
+    def _levels(self, grams: np.ndarray) -> np.ndarray:
+        segment, here = self._places(grams)
         start = segment.astype(np.uint64) * np.uint64(SEGMENT_BITS)
-        left = np.flatnonzero((segment >= 0) & (segment < len(self.bits) * 8 // SEGMENT_BITS))
+        left = np.flatnonzero(here)
         found, step = np.zeros(len(grams), np.uint8), 1
         while len(left):
             there = np.ones(len(left), bool)
@@ -153,13 +161,20 @@ class CountFilter:
             step += 1
         return found
 
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Whether this part of the filter is the one that tells an n-gram's level."""
+        return self._places(grams)[1]
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each n-gram; 0 for one that was not entered or belongs to another part."""
+        found, here = np.zeros(len(grams), np.uint8), self.holds(grams)
+        distinct, where = np.unique(grams[here], return_inverse=True)
+        found[here] = self._levels(distinct)[where]
+        return found
+
     def read(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Per token its level and that of its pair with the one before it."""
-        found = []
-        for grams in (tokens, _pairs(tokens, counts)):
-            distinct, where = np.unique(grams, return_inverse=True)
-            found.append(self.levels(distinct)[where])
-        return np.column_stack(found)
+        return np.column_stack([self.levels(tokens), self.levels(_pairs(tokens, counts))])
 
 
 @dataclass
@@ -173,18 +188,21 @@ class LanguageModel:
     unseen: float  # probability of meeting one of the words that training texts lack
     unseen_words: float  # how many such words there are, as estimated
     texts: int  # training texts, each of which an end token closes
+    word_levels: int  # the summed levels of all words, which are as many entries of the filter
 
-    def score(self, tokens: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
+    def score(self, tokens: np.ndarray, counts: np.ndarray, levels: np.ndarray, chosen=slice(None)) -> np.ndarray:
+        """log10 probability of each token, or of the ``chosen`` ones, after the one before it."""
         single, pair = levels.T.astype(np.int64)
+        # What the token before occurs, by its level; the last place is for the start of a text.
+        times = np.append(2.0 ** np.arange(64) - 1, self.texts)
+        before = np.empty_like(single)
+        before[1:] = single[:-1]
+        before[np.cumsum(counts) - counts] = 64
+        single, pair, before = single[chosen], pair[chosen], times[before[chosen]]
         new = self.unseen / self.unseen_words
         alone = np.where(single > 0, (1 - self.unseen) * middle(single) / self.single_mass, new)
         # A pair's level stands for its smallest count here and the first word's for its
         # largest, so that no word's followers add up to more than one.
-        times = 2.0**single - 1
-        before = np.empty_like(times)
-        before[1:] = times[:-1]
-        before[np.cumsum(counts) - counts] = self.texts
         together = np.where(pair > 0, 2.0 ** (pair - 1), 0) / np.maximum(before, 1)
         weight = np.where(before > 0, PAIR_WEIGHT, 0)
         return np.log10(weight * np.minimum(together, 1) + (1 - weight) * alone)
@@ -195,6 +213,14 @@ def middle(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 1, 2.0 ** (levels - 0.5), 1.0)
 
 
+def segments_for(entries: int, least: int = LEAST_SEGMENTS) -> int:
+    """How many segments, a power of two, a filter of so many entries has."""
+    segments = least
+    while entries > segments * SEGMENT_BITS * np.log(2) / HASHES:
+        segments *= 2
+    return segments
+
+
 def train(texts: DataFrame, words: DataFrame) -> tuple[LanguageModel, DataFrame, int]:
     """The model of training texts and their stored word counts (gram, n), its n-grams, and their filter's segments."""
     often = [F.count_if(F.col("n") == times) for times in (1, 2)]
@@ -205,40 +231,63 @@ def train(texts: DataFrame, words: DataFrame) -> tuple[LanguageModel, DataFrame,
     pairs = _counted(texts, _pairs).select("gram", level("n").alias("level"), F.lit(False).alias("single"))
     grams = stored(words.select("gram", level("n").alias("level"), F.lit(True).alias("single")).unionByName(pairs), "n-grams")
     sizes = {(r["level"], r["single"]): r["count"] for r in grams.groupBy("level", "single").count().collect()}
-    segments = LEAST_SEGMENTS
-    while sum(q * n for (q, _), n in sizes.items()) > segments * SEGMENT_BITS * np.log(2) / HASHES:
-        segments *= 2
+    word_levels = sum(q * n for (q, single), n in sizes.items() if single)
     mass = sum(float(middle(np.array(q))) * n for (q, single), n in sizes.items() if single)
     unseen = min(0.5, max(once, 1) / max(tokens, 1))
     # Chao's estimate of the words not met yet, from those met once and twice.
     unseen_words = max(1.0, once * max(once - 1, 1) / (2 * (twice + 1)))
-    model = LanguageModel(common, tokens, distinct, max(mass, 1.0), unseen, unseen_words, ends or 1)
-    return model, grams, segments
+    model = LanguageModel(common, tokens, distinct, max(mass, 1.0), unseen, unseen_words, ends or 1, word_levels)
+    return model, grams, segments_for(sum(q * n for (q, _), n in sizes.items()))
 
 
-def _levels(batch: pa.RecordBatch, held: CountFilter) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of tokens with their levels, as far as this part of the filter and those before it tell."""
-    for first, tokens, counts in _tokens(batch["text"]):
-        found = held.read(tokens, counts)
-        if held.first:
-            known = b"".join(batch["levels"].slice(first, len(counts)).to_pylist())
-            found = np.maximum(found, np.frombuffer(known, np.uint8).reshape(-1, 2))
-        yield first, tokens, counts, found
+def _stored_levels(batch: pa.RecordBatch, first: int, n: int) -> np.ndarray:
+    """The levels that are stored for the words of ``n`` texts from row ``first``."""
+    return np.frombuffer(b"".join(batch["levels"].slice(first, n).to_pylist()), np.uint8)
 
 
-def _with_levels(texts: DataFrame, shared) -> DataFrame:
-    """``texts`` with the ``levels`` that one more part of the filter tells."""
+def _with_word_levels(texts: DataFrame, shared) -> DataFrame:
+    """``texts`` stored with the ``levels`` of their words, as far as this part of the filter and those before it tell."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = shared.value
         for batch in batches:
             levels = []
-            for _, _, counts, found in _levels(batch, shared.value):
+            for first, tokens, counts in _tokens(batch["text"]):
+                found = held.levels(tokens)
+                if held.first:
+                    found = np.maximum(found, _stored_levels(batch, first, len(counts)))
                 ends = np.cumsum(counts)
                 levels += [found[end - n : end].tobytes() for end, n in zip(ends.tolist(), counts.tolist(), strict=True)]
             columns = [pa.array(levels, pa.binary()) if name == "levels" else batch[name] for name in batch.schema.names]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
-    return stored(texts.mapInArrow(add, texts.schema), "token-levels")
+    return stored(texts.mapInArrow(add, texts.schema), "word-levels")
+
+
+def _scores_of_part(texts: DataFrame, model, shared) -> DataFrame:
+    """(row_id, more): what the pairs in one more part of the filter add to each text's score."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, tokens, counts in _tokens(batch["text"]):
+                likely = _likelihoods(batch, first, tokens, counts, model.value, shared.value)
+                yield pa.record_batch([batch["row_id"].slice(first, len(counts)), pa.array(likely)], ["row_id", "more"])
+
+    return stored(texts.select("row_id", "text", "levels").mapInArrow(add, "row_id long, more double"), "part-scores")
+
+
+def _likelihoods(
+    batch: pa.RecordBatch, first: int, tokens: np.ndarray, counts: np.ndarray, model: LanguageModel, held: CountFilter
+) -> np.ndarray:
+    """Per text, the summed log10 probabilities of the tokens whose pairs this part of the filter holds."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    if batch["levels"].null_count:  # one filter holds all words and pairs
+        return np.bincount(owner, model.score(tokens, counts, held.read(tokens, counts)), len(counts))
+    pairs = _pairs(tokens, counts)
+    levels = np.column_stack([_stored_levels(batch, first, len(counts)), held.levels(pairs)])
+    here = np.flatnonzero(held.holds(pairs))
+    # Without any such token the sums come as integers.
+    return np.bincount(owner[here], model.score(tokens, counts, levels, here), len(counts)).astype(np.float64)
 
 
 _PARTS = pa.schema(
@@ -268,13 +317,13 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         known = shared.value
         for batch in batches:
             rows = batch["row_id"].to_numpy()
-            for first, tokens, counts, levels in _levels(batch, last.value):
+            for first, tokens, counts in _tokens(batch["text"]):
                 n = len(counts)
                 owner = np.repeat(np.arange(n), counts)
                 times = known.common(tokens)
                 found = times > 0
                 base = np.bincount(owner[found], np.log10((times[found] + 0.1) / total), n)
-                likely = np.bincount(owner, known.score(tokens, counts, levels), n)
+                likely = _likelihoods(batch, first, tokens, counts, known, held.value)
                 own, ids, held_out = (batch[c].slice(first, n) for c in ("row_id", "doc_id", "held_out"))
                 sums = [own, ids, held_out, counts, np.bincount(owner[found], minlength=n), base, likely]
                 yield pa.record_batch([*sums, pa.nulls(n, pa.int64())], schema=_PARTS)
@@ -289,14 +338,27 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         "text",
         F.lit(None).cast("binary").alias("levels"),
     )
-    for part in range(0, segments, SEGMENTS):
-        last = spark.sparkContext.broadcast(CountFilter.build(grams, part, segments))
-        if part + SEGMENTS < segments:
-            chosen = _with_levels(chosen, last)
-            last.unpersist()
+    pairs, texts, further = grams, None, []
+    if segments > SEGMENTS:
+        only_words, pairs = grams.where("single"), grams.where("NOT single")
+        word_segments = segments_for(model.word_levels, 2)
+        for part in range(0, word_segments, SEGMENTS):
+            held = spark.sparkContext.broadcast(CountFilter.build(only_words, part, word_segments))
+            before, texts = texts, _with_word_levels(chosen if texts is None else texts, held)
+            held.unpersist()
+            if before is not None:
+                discard(before)
+        chosen = texts
+        for part in range(SEGMENTS, segments, SEGMENTS):
+            held = spark.sparkContext.broadcast(CountFilter.build(pairs, part, segments))
+            further.append(_scores_of_part(chosen, shared, held))
+            held.unpersist()
+    held = spark.sparkContext.broadcast(CountFilter.build(pairs, 0, segments))
     discard(grams)
     schema = "row_id long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, gram long"
     parts = stored(chosen.mapInArrow(score, schema), "token-scores")
+    if texts is not None:
+        discard(texts)
     rare = (
         parts.where(F.col("gram").isNotNull())
         .select("row_id", "gram")
@@ -307,9 +369,12 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
             F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / total)).alias("rare_base"),
         )
     )
+    whole = parts.where(F.col("gram").isNull())
+    if further:
+        more = reduce(DataFrame.unionByName, further).groupBy("row_id").agg(F.sum("more").alias("more"))
+        whole = whole.join(more, "row_id").withColumn("score", F.col("score") + F.col("more"))
     return (
-        parts.where(F.col("gram").isNull())
-        .join(rare, "row_id", "left")
+        whole.join(rare, "row_id", "left")
         .select(
             "doc_id",
             "held_out",
