@@ -3,11 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tripflow.llm import language, line_dedup, lm, neighbours, sharding
+from tripflow.session import configure
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, n_removed string, lang_pred int"
 
@@ -78,6 +80,15 @@ def test_without_labels_every_document_stays(spark):
     assert [r["lang_pred"] for r in language.predict_languages(blank.unionByName(docs)).collect()] == ["und"] * 5
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    texts = configure(spark).range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    assert texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5 << 20
+
+
 @pytest.fixture(scope="module")
 def corpus(data_root):
     return f"{data_root}/sf0.001"
