@@ -4,6 +4,7 @@ import json
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -24,6 +25,7 @@ from tripflow.llm import (
     url_filter,
     wordpiece,
 )
+from tripflow.llm.tables import stored
 from tripflow.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -169,6 +171,19 @@ def test_picked_words_are_dealt_out_once(spark):
     assert "ReusedExchange" in met._jdf.queryExecution().executedPlan().toString()
 
 
+def test_storing_a_table_leaves_no_shuffled_rows(spark):
+    def shuffled():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(found.size()) if (name := found.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    stored(spark.range(1000).repartition(3, "id"), "dealt-out")
+    stop = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < stop:
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
 def test_long_lines_are_aligned_after_insertions(spark):
     rng = np.random.default_rng(6)
     rows = []
