@@ -84,6 +84,16 @@ def test_latest_delivery_replaces_the_trip_wherever_it_was(spark, ws):
     assert "09" not in after
 
 
+def test_trips_without_a_delivery_are_told_without_a_shuffle(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 9, F.col("id").cast("string")).alias("trip_id"))
+    ids = rows.where("trip_id % 20 = 0 OR trip_id IS NULL")
+    perhaps, others = corrections.split_by_ids(rows, ids)
+    assert perhaps.count() + others.count() == 20_000
+    assert perhaps.where("trip_id % 20 = 0").count() == 999
+    assert others.count() > 0.85 * 20_000
+    assert "hashpartitioning(trip_id" not in others._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_merge_stopped_midway_is_finished_by_calling_it_again(spark, ws, monkeypatch):
     late = deliveries(spark, LATE)
 

@@ -27,6 +27,11 @@ from tripflow.sources.tables import extract_days
 Hour = tuple[str, str]
 
 LOG_SCHEMA = "hours array<struct<date:string,hour:string>>, finished boolean"
+# Bits for each delivered trip id, and the most bits (16 MB) that are sent to every task to tell them from other ids.
+BITS_PER_ID = 16
+MOST_BITS = 1 << 27
+# Longs in one row of these bits.
+LONGS = 512
 DAMAGE_SCHEMA = "date STRING, hour STRING, rows_before BIGINT, rows_after BIGINT"
 
 
@@ -78,6 +83,30 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return chosen.unionByName(timed.where(F.col("trip_id").isNull()).select(*TRIP_COLUMNS))
 
 
+def _bit_of(trip_id: Column, bits: int) -> tuple[Column, Column, Column]:
+    """The row, the long in it and the bit in that which stand for a trip id."""
+    at = F.xxhash64(trip_id).bitwiseAND(bits - 1)
+    long = F.call_function("shiftright", at, F.lit(6))
+    return F.call_function("shiftright", long, F.lit(9)), long.bitwiseAND(LONGS - 1).cast("int"), at.bitwiseAND(63).cast("int")
+
+
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose trip_id may be among ``ids``, and those whose trip_id is surely not, told without a shuffle.
+
+    Every id sets one bit by its hash, and every task gets these bits.  However many ids
+    there are, the bits take at most 16 MB; more ids only let more other rows pass.
+    """
+    bits = min(MOST_BITS, 1 << max(15, (BITS_PER_ID * ids.count()).bit_length()))
+    row, long, bit = _bit_of(F.col("trip_id"), bits)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    longs = ids.where(F.col("trip_id").isNotNull()).groupBy(row.alias("row"), long.alias("long")).agg(F.bit_or(one).alias("set"))
+    held = longs.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("long", "set"))).alias("longs"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(LONGS - 1)), lambda i: F.coalesce(F.try_element_at("longs", i), F.lit(0)))
+    held = F.broadcast(held.select(F.col("row").alias("_row"), every.alias("_longs")))
+    is_set = F.call_function("shiftright", F.get("_longs", long), bit).bitwiseAND(1) == 1
+    return tuple(rows.join(held, (row == F.col("_row")) & is_set, how) for how in ("left_semi", "left_anti"))
+
+
 def _stage_merge(spark: SparkSession, ws: Workspace, deliveries: DataFrame, staged: str) -> list[Hour]:
     """Write the new content of every hour that the merge changes; returns those hours."""
     latest_deliveries(deliveries).write.mode("overwrite").parquet(f"{staged}/deliveries")
@@ -87,7 +116,9 @@ def _stage_merge(spark: SparkSession, ws: Workspace, deliveries: DataFrame, stag
     same = F.lit(True)
     for c in TRIP_COLUMNS:
         same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
-    found = lake.alias("old").join(merged.alias("new"), F.col("old.trip_id") == F.col("new.trip_id"))
+    # Most of the lake has no newer delivery and need not be dealt out by trip id.
+    perhaps, _ = split_by_ids(lake, merged)
+    found = perhaps.alias("old").join(merged.alias("new"), F.col("old.trip_id") == F.col("new.trip_id"))
     found = found.select("old.trip_id", "old.date", "old.hour", same.alias("same"))
     found.write.mode("overwrite").parquet(f"{staged}/replaced")
     found = spark.read.schema("trip_id STRING, date STRING, hour STRING, same BOOLEAN").parquet(f"{staged}/replaced")
@@ -99,8 +130,9 @@ def _stage_merge(spark: SparkSession, ws: Workspace, deliveries: DataFrame, stag
     replaced = found.join(known, "trip_id", "left_anti")
     hours = _hours_of(new_rows.select(*PARTITION_COLUMNS).unionByName(replaced.select(*PARTITION_COLUMNS)))
 
-    kept = _in_hours(lake, hours).join(replaced.select("trip_id").distinct(), "trip_id", "left_anti")
-    content = kept.select(*TRIP_COLUMNS).unionByName(new_rows.select(*TRIP_COLUMNS))
+    perhaps, others = split_by_ids(_in_hours(lake, hours), merged)
+    kept = perhaps.join(replaced.select("trip_id").distinct(), "trip_id", "left_anti")
+    content = others.select(*TRIP_COLUMNS).unionByName(kept.select(*TRIP_COLUMNS)).unionByName(new_rows.select(*TRIP_COLUMNS))
     content.write.mode("overwrite").parquet(f"{staged}/content")
     return hours
 
